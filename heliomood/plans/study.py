@@ -326,3 +326,123 @@ def sentiment_moving_averages_job(spark: SparkSession, tables_dir: str) -> DataF
 def quietest_hours_job(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
     """The k joined sentiment-radiation hours with the fewest posts."""
     return quietest_hours(_hourly(spark, tables_dir), _radiation(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------- jobs over landed files
+
+def hourly_sentiment_from_files(spark: SparkSession, landing_root: str, lexicon_raw: DataFrame,
+                                out_path: str) -> DataFrame:
+    """The study's main job: landed post files → hourly series, written as one gzip CSV.
+
+    Every landed file below ``landing_root`` (both schema eras) is read once
+    with a declared schema; only the three needed fields are parsed. The
+    series is written time-ordered without header to ``out_path``
+    (overwritten) and returned as read back from there.
+    """
+    from heliomood.sources.posts import read_landed_posts
+
+    posts = read_landed_posts(spark, landing_root, fields=["created_at", "timestamp_ms", "text"])
+    series = hourly_sentiment(posts, lexicon_load(lexicon_raw))
+    files.write_csv(series, out_path, order_by="time", header=False, gzip=True)
+    return files.read_csv(spark, out_path, files.HOURLY_SENTIMENT_SCHEMA, header=False)
+
+
+def study_end_to_end(spark: SparkSession, landing_root: str, station_lines: DataFrame,
+                     lexicon_raw: DataFrame, out_root: str, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
+    """Run the whole study from landed post files and station lines; write every output.
+
+    Outputs below ``out_root`` (each overwritten): `hourly_sentiment` (gzip CSV,
+    no header), `hourly_radiation` (CSV with header), `sentiment_clean` and
+    `sentiment_outliers` (CSV with header), `calendar_profiles` and
+    `calendar_uniformity` (CSV with header), `correlations` (Parquet).
+    Each later step reads the written series, so lineage stays short and a
+    lost executor only recomputes from the last written table.
+    Returns (method, pair, value, p, n) for the Pearson and Spearman results.
+    """
+    root = out_root.rstrip("/")
+    hourly = hourly_sentiment_from_files(spark, landing_root, lexicon_raw, f"{root}/hourly_sentiment")
+    files.write_csv(hourly_radiation(station_lines), f"{root}/hourly_radiation", order_by="time",
+                    header_names=files.HOURLY_RADIATION_HEADER)
+    radiation = files.read_csv(spark, f"{root}/hourly_radiation", files.HOURLY_RADIATION_SCHEMA)
+
+    flagged = ts.sigma_outliers(hourly, "sentiment", 3.0, 1)
+    files.write_csv(flagged.where(~F.col("is_outlier")).drop("is_outlier"), f"{root}/sentiment_clean",
+                    order_by="time")
+    files.write_csv(flagged.where("is_outlier").drop("is_outlier"), f"{root}/sentiment_outliers",
+                    order_by="time")
+    clean_sample = files.read_csv(spark, f"{root}/sentiment_clean", files.HOURLY_SENTIMENT_SCHEMA)
+
+    profiles = calendar_profiles(clean_series(hourly, 0))
+    files.write_csv(profiles, f"{root}/calendar_profiles", order_by="profile")
+    profiles = files.read_csv(spark, f"{root}/calendar_profiles",
+                              "profile string, bucket int, mean_sentiment double, hours long")
+    files.write_csv(calendar_uniformity(profiles, lo, hi), f"{root}/calendar_uniformity", order_by="test")
+
+    pear = pearson_summary(hourly, radiation).select(
+        F.lit("pearson").alias("method"), F.col("measure").alias("pair"), F.col("r").alias("value"),
+        F.lit(None).cast("double").alias("p"), "n")
+    spear = spearman_summary(clean_sample, radiation).select(
+        F.lit("spearman").alias("method"), "pair", F.col("rho").alias("value"), "p", "n")
+    pear.unionByName(spear).write.mode("overwrite").parquet(f"{root}/correlations")
+    return spark.read.parquet(f"{root}/correlations")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what some jobs return, over the tables registered as views
+# under their own names; the tests compare the jobs with them.
+
+LEXICON_LOAD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sentiment_lexicon)
+SELECT lang, lower(trim(form)) AS form, pos,
+       avg(coalesce(polarity, 0.0)) AS polarity,
+       avg(coalesce(subjectivity, 0.0)) AS subjectivity,
+       avg(coalesce(intensity, 1.0)) AS intensity,
+       count(*) AS senses
+FROM d GROUP BY lang, lower(trim(form)), pos
+"""
+
+COLUMN_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'id_str' AS "column", count(id_str) AS non_null FROM post_archive UNION ALL
+  SELECT 'created_at', count(created_at) FROM post_archive UNION ALL
+  SELECT 'timestamp_ms', count(timestamp_ms) FROM post_archive UNION ALL
+  SELECT 'text', count(text) FROM post_archive UNION ALL
+  SELECT 'extended_tweet', count(extended_tweet) FROM post_archive UNION ALL
+  SELECT 'user', count("user") FROM post_archive UNION ALL
+  SELECT 'metadata', count(metadata) FROM post_archive UNION ALL
+  SELECT 'retweet_count', count(retweet_count) FROM post_archive UNION ALL
+  SELECT 'retweeted_status', count(retweeted_status) FROM post_archive UNION ALL
+  SELECT 'source_file', count(source_file) FROM post_archive UNION ALL
+  SELECT '*', count(*) FROM post_archive)
+"""
+
+ARCHIVE_RANGE_SCAN_SQL = """
+SELECT source_file, count(*) AS "rows" FROM post_archive
+WHERE TRY_CAST(substr(source_file, 1, 4) AS INTEGER) BETWEEN 2012 AND 2014
+GROUP BY source_file
+"""
+
+STATION_MEAN_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM station_lines
+  WHERE NOT starts_with(line, '#') AND length(trim(line)) > 0),
+f AS (
+  SELECT
+    CASE WHEN length(line) >= 21 THEN try_strptime(trim(substr(line, 1, 21)), '%Y-%m-%d %H:%M:%S') END AS time,
+    CASE WHEN length(line) >= 109 THEN TRY_CAST(nullif(trim(substr(line, 90, 20)), '') AS DOUBLE) END AS latitude,
+    CASE WHEN length(line) >= 169 THEN TRY_CAST(nullif(trim(substr(line, 150, 20)), '') AS DOUBLE) END AS radiation
+  FROM d)
+SELECT time, avg(radiation) AS radiation, count(radiation) AS stations
+FROM f WHERE latitude > 50 AND time IS NOT NULL GROUP BY time
+"""
+
+POST_TIMES_SQL = """
+SELECT id_str AS id,
+  coalesce(
+    CASE WHEN regexp_full_match(timestamp_ms, '[0-9]+')
+         THEN make_timestamp((TRY_CAST(timestamp_ms AS BIGINT) // 1000) * 1000000) END,
+    try_strptime(regexp_extract(created_at, '^\\S+ (.+)$', 1), '%b %d %H:%M:%S %z %Y')::TIMESTAMP) AS time,
+  CASE WHEN timestamp_ms IS NOT NULL THEN 'new' ELSE 'old' END AS era,
+  source_file
+FROM post_archive
+"""

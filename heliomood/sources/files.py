@@ -31,7 +31,7 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None, header: boo
     w.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema."""
     return (spark.read.schema(schema).option("header", str(header).lower())
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "PERMISSIVE").csv(path))

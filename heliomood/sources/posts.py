@@ -37,8 +37,6 @@ POST_SCHEMA = T.StructType([
 
 # Landed file name relative to the landing root: month folder and hourly file.
 SOURCE_FILE_PATTERN = r"([0-9]{6}/[^/]+)$"
-# Glob of all landed hourly files below a landing root.
-LANDED_GLOB = "*/*.out.gz"
 
 
 def source_file_of_path(path: Column) -> Column:
@@ -46,26 +44,30 @@ def source_file_of_path(path: Column) -> Column:
     return F.regexp_extract(path, SOURCE_FILE_PATTERN, 1)
 
 
-def year_globs(root: str, begin_year: int, end_year: int) -> list[str]:
-    """Globs selecting the month folders of the years begin_year..end_year (both included).
+def year_folders(root: str, begin_year: int, end_year: int) -> list[str]:
+    """Month folders of the years begin_year..end_year (both included) below a landing root.
 
-    Selecting by path lets the file listing skip other years entirely.
+    Selecting folders by path lets the listing skip other years entirely.
     """
     root = root.rstrip("/")
-    return [f"{root}/{y}[0-9][0-9]/*.out.gz" for y in range(begin_year, end_year + 1)]
+    return [f"{root}/{y}{m:02d}" for y in range(begin_year, end_year + 1) for m in range(1, 13)]
 
 
-def read_landed_posts(spark: SparkSession, paths: str | list[str], schema: T.StructType = POST_SCHEMA,
+def read_landed_posts(spark: SparkSession, roots: str | list[str], schema: T.StructType = POST_SCHEMA,
                       fields: list[str] | None = None) -> DataFrame:
-    """Read landed JSON-lines post files with a declared schema.
+    """Read every landed `*.out.gz` JSON-lines file below the given folders, once each.
 
-    Adds `source_file`, taken from each row's file path. ``fields`` narrows
-    the schema to the named top-level fields, so the JSON parser skips the rest.
+    The schema is declared (no inference pass); ``fields`` narrows it to the
+    named top-level fields, so the JSON parser skips the rest. Folders are
+    listed recursively in parallel rather than expanded as a glob, which
+    matters with tens of thousands of hourly files. Adds `source_file`, taken
+    from each row's file path.
     """
     if fields is not None:
         schema = T.StructType([f for f in schema.fields if f.name in fields])
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(paths)
+    roots = [roots] if isinstance(roots, str) else list(roots)
+    df = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.out.gz").json(roots))
     return df.withColumn("source_file", source_file_of_path(F.col("_metadata.file_path")))
 
 
