@@ -85,26 +85,111 @@ def ks_uniform(df: DataFrame, value_col: str, lo: float, hi: float, by: list[str
     return g.withColumn("p", pv.ks_one_sample_p_col(F.col("n").cast("double"), F.col("d")))
 
 
-def ks_two_sample(df: DataFrame, value_col: str, sample_col: str, first, by: list[str] | None = None) -> DataFrame:
-    """Two-sample Kolmogorov-Smirnov D between rows where sample_col == first and the others.
+def _with_constant_key(df: DataFrame) -> DataFrame:
+    return df.withColumn("_k", F.lit(0))
 
-    p = Q((e + 0.12 + 0.11 / e) D) with e = sqrt(n1 n2 / (n1 + n2)).
+
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach a one-row table of totals to every row (broadcast join on a constant key)."""
+    return _with_constant_key(df).join(F.broadcast(_with_constant_key(totals)), "_k").drop("_k")
+
+
+def ks_two_sample(df: DataFrame, value_col: str, sample_col: str, first) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test between rows where sample_col == first and the others.
+
+    One row (n1, n2, d, p); d is the largest gap between the two empirical
+    distribution functions, p = Q((e + 0.12 + 0.11 / e) d) with
+    e = sqrt(n1 n2 / (n1 + n2)); both null when a sample is empty. The
+    cumulative counts run over one row per distinct value.
     """
-    by = by or []
-    s1 = (F.col(sample_col) == F.lit(first)).cast("int")
-    v = df.where(F.col(value_col).isNotNull()).select(*by, F.col(value_col).alias("_v"), s1.alias("_s1"))
-    per_value = v.groupBy(*by, "_v").agg(F.sum("_s1").alias("_c1"), F.sum(1 - F.col("_s1")).alias("_c2"))
-    w = (Window.partitionBy(*by) if by else Window).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    totals = (Window.partitionBy(*by) if by else Window).rowsBetween(Window.unboundedPreceding,
-                                                                        Window.unboundedFollowing)
-    cum = per_value.select(
-        *by, F.sum("_c1").over(w).alias("_k1"), F.sum("_c2").over(w).alias("_k2"),
-        F.sum("_c1").over(totals).alias("n1"), F.sum("_c2").over(totals).alias("n2"))
-    g = cum.groupBy(*by).agg(
-        F.first("n1").alias("n1"), F.first("n2").alias("n2"),
-        F.max(F.abs(F.col("_k1") / F.col("n1") - F.col("_k2") / F.col("n2"))).alias("d"))
-    return g.withColumn("p", pv.ks_two_sample_p_col(F.col("n1").cast("double"), F.col("n2").cast("double"),
-                                                     F.col("d")))
+    s1 = F.coalesce((F.col(sample_col) == F.lit(first)), F.lit(False)).cast("long")
+    v = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("_v"), s1.alias("_s1"))
+    totals = v.agg(F.coalesce(F.sum("_s1"), F.lit(0)).alias("n1"),
+                   F.coalesce(F.sum(1 - F.col("_s1")), F.lit(0)).alias("n2"))
+    per_value = v.groupBy("_v").agg(F.sum("_s1").alias("_c1"), F.sum(1 - F.col("_s1")).alias("_c2"))
+    w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = attach_totals(per_value.select("_v", F.sum("_c1").over(w).alias("_k1"),
+                                         F.sum("_c2").over(w).alias("_k2")), totals)
+    gap = F.abs(F.try_divide(F.col("_k1"), F.col("n1")) - F.try_divide(F.col("_k2"), F.col("n2")))
+    d = cum.agg(F.max(gap).alias("d"))
+    out = attach_totals(totals, d)
+    ok = (F.col("n1") > 0) & (F.col("n2") > 0)
+    return out.select(
+        "n1", "n2", F.when(ok, F.col("d")).alias("d"),
+        F.when(ok, pv.ks_two_sample_p_col(F.col("n1").cast("double"), F.col("n2").cast("double"),
+                                          F.col("d"))).alias("p"))
+
+
+def histogram(df: DataFrame, value_col: str, k: int = 10) -> DataFrame:
+    """k bins of width (max - min + 1e-6) / k from the minimum; empty bins kept with count 0.
+
+    Returns (bin, lower, upper, count); the bin grid is ``spark.range(k)``.
+    """
+    vals = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("double").alias("_x"))
+    bounds = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).withColumn(
+        "_w", (F.col("_hi") - F.col("_lo") + F.lit(1e-6)) / F.lit(k))
+    binned = attach_totals(vals, bounds).select(
+        F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int").alias("bin"))
+    counts = binned.where(F.col("bin").between(0, k - 1)).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = attach_totals(df.sparkSession.range(k).select(F.col("id").cast("int").alias("bin")), bounds)
+    return grid.join(counts, "bin", "left").select(
+        "bin", (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"),
+        (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+def central_moments(df: DataFrame, value_col: str) -> DataFrame:
+    """(n, m2, m3, m4, skewness, kurtosis) in population form; shape is null when m2 = 0."""
+    x = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("double").alias("_x"))
+    mean = x.agg(F.avg("_x").alias("_m"))
+    dev = attach_totals(x, mean).select((F.col("_x") - F.col("_m")).alias("_d"))
+    m = dev.agg(F.count(F.lit(1)).alias("n"), F.avg(F.pow("_d", 2)).alias("m2"),
+                F.avg(F.pow("_d", 3)).alias("m3"), F.avg(F.pow("_d", 4)).alias("m4"))
+    ok = F.col("m2") > 0
+    return m.select("n", "m2", "m3", "m4",
+                    F.when(ok, F.col("m3") / F.pow("m2", 1.5)).alias("skewness"),
+                    F.when(ok, F.col("m4") / F.pow("m2", 2) - 3).alias("kurtosis"))
+
+
+def location_spread(df: DataFrame, value_col: str, by: list[str]) -> DataFrame:
+    """Per group: n, mean, harmonic mean over positive values, population and sample variance, stdev."""
+    x = F.col(value_col)
+    pos = F.when(x > 0, x)
+    return df.where(x.isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"),
+        F.try_divide(F.count(pos), F.sum(1.0 / pos)).alias("hmean"),
+        F.var_pop(x).alias("var_pop"), F.var_samp(x).alias("var_samp"), F.stddev_pop(x).alias("stdev"))
+
+
+def fleiss_kappa(df: DataFrame, group_col: str, votes_col: str) -> DataFrame:
+    """Fleiss' kappa per group of tasks whose votes are arrays of counts per category.
+
+    n = the most frequent vote total in the group (ties to the larger); tasks
+    with another total or a null count are excluded and counted. Returns
+    (group, tasks, excluded, raters, kappa); n = 1 gives 1.0, a zero denominator null.
+    """
+    total = F.aggregate(F.col(votes_col), F.lit(0).cast("long"), lambda a, v: a + v)
+    t = df.select(group_col, F.col(votes_col).alias("_v"), total.alias("_n"))
+    mode = (t.where(F.col("_n").isNotNull()).groupBy(group_col, "_n").agg(F.count(F.lit(1)).alias("_c"))
+            .groupBy(group_col).agg(F.max_by("_n", F.struct("_c", "_n")).alias("raters")))
+    t = t.join(mode, group_col, "left")
+    kept = t.where(F.col("_n") == F.col("raters"))
+    n = F.col("raters").cast("double")
+    p_i = (F.aggregate("_v", F.lit(0.0), lambda a, v: a + v * v) - n) / (n * (n - 1))
+    per_task = kept.select(group_col, "raters", "_v", p_i.alias("_pi"))
+    cats = per_task.select(group_col, "raters", F.posexplode("_v").alias("_j", "_nij"))         .groupBy(group_col, "raters", "_j").agg(F.sum("_nij").alias("_sj"))
+    sizes = per_task.groupBy(group_col).agg(F.count(F.lit(1)).alias("tasks"), F.avg("_pi").alias("_pbar"))
+    pe = cats.join(sizes, group_col).groupBy(group_col).agg(
+        F.sum(F.pow(F.col("_sj") / (F.col("tasks") * F.col("raters")), 2)).alias("_pe"))
+    excluded = t.groupBy(group_col).agg(
+        F.count_if(~F.coalesce(F.col("_n") == F.col("raters"), F.lit(False))).alias("excluded"),
+        F.first("raters").alias("raters"))
+    out = excluded.join(sizes, group_col, "left").join(pe, group_col, "left")
+    kappa = (F.when(F.col("raters") == 1, F.lit(1.0))
+             .otherwise(F.try_divide(F.col("_pbar") - F.col("_pe"), 1 - F.col("_pe"))))
+    return out.select(group_col, F.coalesce("tasks", F.lit(0)).cast("long").alias("tasks"),
+                      F.col("excluded").cast("long").alias("excluded"),
+                      F.col("raters").cast("long").alias("raters"), kappa.alias("kappa"))
 
 
 def contingency_tests(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
