@@ -103,12 +103,16 @@ def interpolate_linear(df: DataFrame, cols: list[str], order_col: str = "time",
     """
     base = _ordered(by, order_col)
     df = df.withColumn("_pos", F.row_number().over(base))
+    # Both look-ups use growing frames (from the partition start to the row),
+    # once in ascending and once in descending order, so each is linear; a
+    # frame running to the partition end would be re-aggregated for every row.
     before = base.rowsBetween(Window.unboundedPreceding, 0)
-    after = base.rowsBetween(0, Window.unboundedFollowing)
+    w = Window.partitionBy(*by) if by else Window
+    after = w.orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
         known_pos = F.when(F.col(c).isNotNull(), F.col("_pos"))
         pv, pp = F.last(c, ignorenulls=True).over(before), F.last(known_pos, ignorenulls=True).over(before)
-        nv, np_ = F.first(c, ignorenulls=True).over(after), F.first(known_pos, ignorenulls=True).over(after)
+        nv, np_ = F.last(c, ignorenulls=True).over(after), F.last(known_pos, ignorenulls=True).over(after)
         df = df.withColumns({"_pv": pv, "_pp": pp, "_nv": nv, "_np": np_})
         filled = (F.when(F.col(c).isNotNull(), F.col(c))
                   .when(F.col("_pv").isNull(), F.lit(None))
