@@ -170,3 +170,59 @@ def location_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleiss_kappa_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agreement among annotators per batch of rating tasks."""
     return st.fleiss_kappa(read_table(spark, tables_dir, "rating_tasks"), "batch", "votes")
+
+
+def tag_lexicon_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (lang, word): the tag with the largest summed frequency, the total frequency and the tag count."""
+    t = read_table(spark, tables_dir, "word_tags").select(
+        "lang", F.trim("word").alias("word"), "tag", F.coalesce("freq", F.lit(0)).alias("freq"))
+    per_tag = t.groupBy("lang", "word", "tag").agg(F.sum("freq").alias("_f"))
+    return per_tag.groupBy("lang", "word").agg(
+        F.min_by("tag", F.struct(F.negative(F.col("_f")), F.col("tag"))).alias("tag"),
+        F.sum("_f").cast("long").alias("freq"), F.count_distinct("tag").alias("tags"))
+
+
+def language_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post's language: the word list covering the largest share of its distinct words."""
+    from pyspark.sql import Window
+    texts = distinct_post_texts(_posts(spark, tables_dir))
+    toks = tx.token_table(texts, "id", "text").select("id", F.lower("word").alias("word")).where(
+        F.col("word").rlike(r"\p{L}") & ~F.col("word").rlike(r"^[#@]") & ~F.col("word").rlike(r"^https?://"))
+    words = toks.distinct()
+    sizes = words.groupBy("id").agg(F.count(F.lit(1)).alias("_w"))
+    lists = read_table(spark, tables_dir, "word_tags").select("lang", F.lower(F.trim("word")).alias("word")).distinct()
+    hits = words.join(lists, "word").groupBy("id", "lang").agg(F.count(F.lit(1)).alias("_h"))
+    share = hits.join(sizes, "id").withColumn("share", F.col("_h") / F.col("_w"))
+    w = Window.partitionBy("id").orderBy(F.col("share").desc(), (F.col("lang") == "en").desc(), F.col("lang").asc())
+    best = share.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    return texts.select("id").join(best, "id", "left").select(
+        "id", F.col("lang").alias("language"), F.coalesce("share", F.lit(0.0)).alias("share"))
+
+
+def multiclass_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-language and macro precision, recall and F1 of guessed post languages against the codes."""
+    p = _posts(spark, tables_dir).where(F.col("text").isNotNull() & F.col("metadata.iso_language_code").isNotNull())
+    truth = p.groupBy(F.col("id_str").alias("id")).agg(F.min(F.lower("metadata.iso_language_code")).alias("truth"))
+    guess = language_id_job(spark, tables_dir).select("id", F.coalesce("language", F.lit("und")).alias("pred"))
+    pairs = truth.join(guess, "id")
+    cells = pairs.groupBy("truth", "pred").agg(F.count(F.lit(1)).alias("_c"))
+    tp = cells.where(F.col("truth") == F.col("pred")).select(F.col("truth").alias("class"), F.col("_c").alias("tp"))
+    pred_n = cells.groupBy(F.col("pred").alias("class")).agg(F.sum("_c").alias("_p"))
+    true_n = cells.groupBy(F.col("truth").alias("class")).agg(F.sum("_c").alias("_a"))
+    n = cells.agg(F.sum("_c").alias("_n"))
+    c = pred_n.join(true_n, "class", "full").join(tp, "class", "left").na.fill(0, ["_p", "_a", "tp"])
+    c = c.withColumn("_k", F.lit(0)).join(F.broadcast(n.withColumn("_k", F.lit(0))), "_k")
+
+    def ratio(a, b):
+        return F.coalesce(F.try_divide(a, b), F.lit(0.0)).cast("double")
+
+    fp, fn = F.col("_p") - F.col("tp"), F.col("_a") - F.col("tp")
+    per = c.select("class", F.col("tp").cast("long").alias("tp"), fp.cast("long").alias("fp"),
+                   fn.cast("long").alias("fn"), (F.col("_n") - F.col("tp") - fp - fn).cast("long").alias("tn"),
+                   ratio(F.col("tp"), F.col("_p")).alias("precision"), ratio(F.col("tp"), F.col("_a")).alias("recall"))
+    per = per.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    macro = per.agg(F.lit("*").alias("class"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"),
+                    F.sum("fn").alias("fn"), F.sum("tn").alias("tn"), F.avg("precision").alias("precision"),
+                    F.avg("recall").alias("recall"))
+    macro = macro.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    return per.unionByName(macro)

@@ -177,3 +177,98 @@ def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum(F.when(F.col("label") == 1, F.col("score"))) - F.sum(F.when(F.col("label") == -1, F.col("score"))))
         .alias("s"))
     return learn.roc_auc(labels.join(margin, ID), "s", "label", 1)
+
+
+def sentiment_weighted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review: tf-idf-weighted mean polarity and subjectivity of its lexicon words, each scored alone."""
+    from heliomood.operators.sentiment import lexicon_load
+    r, _, _, weights = corpus(spark, tables_dir)
+    lex = lexicon_load(read_table(spark, tables_dir, "sentiment_lexicon")).where(~F.col("form").contains(" "))
+    words = lex.groupBy("lang", F.col("form").alias("term")).agg(F.avg("polarity").alias("_p"),
+                                                                F.avg("subjectivity").alias("_s"))
+    w = weights.join(r.select(ID, "lang"), ID).join(words, ["lang", "term"])
+    agg = w.groupBy(ID).agg(F.sum(F.col("tfidf") * F.col("_p")).alias("_wp"),
+                            F.sum(F.col("tfidf") * F.col("_s")).alias("_ws"), F.sum("tfidf").alias("_w"))
+    ids = r.where(F.col("review").isNotNull()).select(ID)
+    out = ids.join(agg, ID, "left")
+    ok = F.coalesce(F.col("_w") != 0, F.lit(False))
+    return out.select(ID, F.when(ok, F.col("_wp") / F.col("_w")).otherwise(0.0).alias("polarity"),
+                      F.when(ok, F.col("_ws") / F.col("_w")).otherwise(0.0).alias("subjectivity"))
+
+
+def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact-match percentage, mean squared error and squared correlation of lexicon polarity against labels."""
+    from heliomood.operators.stats import pearson
+    labels = training_labels(_reviews(spark, tables_dir))
+    pairs = labels.join(sentiment_weighted_job(spark, tables_dir), ID)
+    d = F.col("polarity") - F.col("label")
+    r = pearson("polarity", "label")
+    return pairs.agg(F.count(F.lit(1)).alias("n"),
+                     (100.0 * F.avg((F.col("polarity") == F.col("label")).cast("double"))).alias("exact"),
+                     F.avg(d * d).alias("mse"), (r * r).alias("r2"))
+
+
+def shuffle_split_job(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Seeded folds 0..k-1 of the training reviews; the first N mod k folds hold one review more."""
+    from heliomood.operators.ordered import global_row_number
+    labels = training_labels(_reviews(spark, tables_dir))
+    keyed = labels.select(ID, F.xxhash64(F.lit(seed), F.col(ID)).alias("_h"))
+    ranked = global_row_number(keyed, [F.col("_h").asc(), F.col(ID).asc()], "_i")
+    n = labels.agg(F.count(F.lit(1)).alias("_n"))
+    j = ranked.withColumn("_k", F.lit(0)).join(F.broadcast(n.withColumn("_k", F.lit(0))), "_k")
+    i = F.col("_i") - 1
+    big, rem = F.floor(F.col("_n") / k) + 1, F.col("_n") % k
+    fold = F.when(i < rem * big, F.floor(i / big)).otherwise(
+        rem + F.floor((i - rem * big) / F.greatest(F.floor(F.col("_n") / k), F.lit(1))))
+    return j.select(ID, fold.cast("int").alias("fold"))
+
+
+def class_rebalance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The n smallest-id training reviews of every class, n the minority class size."""
+    from pyspark.sql import Window
+    labels = training_labels(_reviews(spark, tables_dir))
+    n = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_c")).agg(F.min("_c").alias("_n"))
+    ranked = labels.withColumn("_r", F.row_number().over(Window.partitionBy("label").orderBy(ID)))
+    j = ranked.withColumn("_k", F.lit(0)).join(F.broadcast(n.withColumn("_k", F.lit(0))), "_k")
+    return j.where(F.col("_r") <= F.col("_n")).select(ID, F.col("label").cast("int").alias("score"))
+
+
+def readability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading ease of each review in 0..1 from the monosyllable share and sentence length."""
+    r = _reviews(spark, tables_dir).where(F.col("review").isNotNull())
+    t = F.lower(F.regexp_replace(F.trim("review"), "^[\"'().]+|[\"'().]+$", ""))
+    t = F.trim(F.regexp_replace(F.regexp_replace(F.regexp_replace(t, "[!?]", "."), ",", " "), r"\s+", " "))
+    words = F.split(t, " ")
+    w = F.greatest(F.size(words), F.lit(1))
+    s = F.greatest(F.size(F.filter(F.split(t, r"\."), lambda p: F.length(p) > 2)), F.lit(1))
+
+    def syll(x):
+        return F.size(F.regexp_extract_all(F.regexp_replace(x, "e$", ""), F.lit("[aeiouy]+"), 0))
+
+    m = F.size(F.filter(words, lambda x: syll(x) == 1))
+    score = F.least(F.greatest((159.9 * m / w - 1.015 * w / s - 31.517) / 100, F.lit(0.0)), F.lit(1.0))
+    simple = (F.length("review") < 3) | ~F.col("review").contains(" ")
+    return r.select(ID, F.when(simple, F.lit(1.0)).otherwise(score).alias("score"))
+
+
+def lexical_diversity_job(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Type-token ratio averaged over all windows of n words (one window for shorter reviews).
+
+    A token adds 1 to every window in which it is the first occurrence of its
+    word; that count comes from the position of the word's previous occurrence.
+    """
+    from pyspark.sql import Window
+    r = _reviews(spark, tables_dir).where(F.col("review").isNotNull())
+    toks = tx.token_table(r.select(F.col(ID).alias("id"), "review"), "id", "review") \
+        .select(F.col("id").alias(ID), "pos", F.lower("word").alias("word")).where(F.col("word").rlike(r"[\p{L}\p{N}]"))
+    toks = toks.withColumn("_p", F.row_number().over(Window.partitionBy(ID).orderBy("pos")) - 1)
+    toks = toks.withColumn("_L", F.count(F.lit(1)).over(Window.partitionBy(ID)))
+    toks = toks.withColumn("_q", F.lag("_p").over(Window.partitionBy(ID, "word").orderBy("_p")))
+    lo = F.greatest(F.coalesce(F.col("_q") + 1, F.lit(0)), F.col("_p") - n + 1, F.lit(0))
+    hi = F.least(F.col("_p"), F.col("_L") - n)
+    contrib = F.greatest(hi - lo + 1, F.lit(0))
+    agg = toks.groupBy(ID).agg(F.first("_L").alias("words"), F.sum(contrib).alias("_c"),
+                               F.count_distinct("word").alias("_d"))
+    ttr = F.when(F.col("words") >= n, F.col("_c") / (F.lit(n) * (F.col("words") - n + 1))).otherwise(
+        F.col("_d") / F.col("words"))
+    return agg.select(ID, F.col("words").cast("long").alias("words"), ttr.alias("ttr"))
