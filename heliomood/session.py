@@ -52,13 +52,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the checkpoint root and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, below the checkpoint root and read it back.
 
     Cuts the lineage, so later steps neither recompute ``df`` nor lose it with an executor.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
