@@ -3,8 +3,8 @@
 A zstandard dictionary of labelled good documents and one of bad documents
 each compress every text. The difference of the two sizes, divided by their
 sum, is near zero for text that neither knows and leans towards the class whose
-phrases, layout and junk it shares. How far a text shrinks at all goes in beside
-it, as text that repeats itself shrinks far with either dictionary. A logistic
+phrases, layout and junk it shares. How far a text shrinks without a dictionary
+goes in beside it, as text that repeats itself shrinks far. A logistic
 curve fitted on other labelled documents turns both into the probability of
 good quality.
 
@@ -45,11 +45,11 @@ class QualityModel:
     weights: list[float]
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        """Per text: 1, the normalised difference d of compressed sizes, the compressed share r of its bytes, r^2 and d x r.
+        """Per text: 1, the normalised difference d of the sizes with both dictionaries, the share r of its bytes without one, r^2 and d x r.
 
         An empty text has only the constant.
         """
-        good, bad = _compressor(self.good), _compressor(self.bad)
+        good, bad, alone = _compressor(self.good), _compressor(self.bad), _compressor(b"")
         out = np.zeros((len(texts), FEATURES))
         out[:, 0] = 1
         for i, text in enumerate(texts):
@@ -58,7 +58,7 @@ class QualityModel:
             g = sum(len(good.compress(p)) for p in pieces)
             b = sum(len(bad.compress(p)) for p in pieces)
             if pieces:
-                difference, share = (b - g) / (b + g), (b + g) / 2 / len(data)
+                difference, share = (b - g) / (b + g), sum(len(alone.compress(p)) for p in pieces) / len(data)
                 out[i, 1:] = difference, share, share * share, difference * share
         return out
 
@@ -68,9 +68,11 @@ class QualityModel:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    if not content:
+        return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
     d = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     d.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(dict_data=d, level=LEVEL, write_content_size=False, write_checksum=False)
+    return zstandard.ZstdCompressor(dict_data=d, level=LEVEL, write_content_size=False)
 
 
 def _dictionary(texts: list[str]) -> bytes:
