@@ -25,8 +25,7 @@ from heliomood.session import read_table, stored
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score as good quality; the classifier learns from the labelled ones among them."""
-    labels = read_table(spark, tables_dir, "labels")
-    model = quality.fit(quality.labelled_documents(docs.where(~quality.held_out()), labels))
+    model = quality.fit_documents(docs, read_table(spark, tables_dir, "labels"))
     return quality.scored(docs, model, score_col="_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
 
 

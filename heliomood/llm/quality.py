@@ -102,20 +102,21 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1
     return w
 
 
-def fit(labelled: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> QualityModel:
-    """Fit a model to (id, text, label) with label 1 for good and 0 for bad.
+def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> QualityModel:
+    """Fit a model to the texts (id, text) with labels (id, label), 1 for good and 0 for bad.
 
     Uses at most ``docs_per_class`` documents of each class, chosen by a hash
-    of their id; classes weigh as often as the table holds them. Rows with null
-    labels or blank texts don't count. Without one of the classes every text
-    scores the share of the other.
+    of their id; classes weigh as often as the tables hold them. Only ids are
+    shuffled to choose them. Rows with null labels or blank texts don't count.
+    Without one of the classes every text scores the share of the other.
     """
-    rows = labelled.where("label in (0, 1) and trim(text) != ''").select("id", "text", "label")
+    rows = docs.where("trim(text) != ''").select("id").join(labels.where("label in (0, 1)").select("id", "label"), "id")
+    rows = rows.withColumn("place", F.xxhash64("id"))
     share = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    texts, found = {}, []
-    for label in (1, 0):
-        chosen = rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(docs_per_class)
-        texts[label] = [r.text for r in chosen.select("text").collect()]
+    good, bad = (rows.where(F.col("label") == label).orderBy("place", "id").limit(docs_per_class) for label in (1, 0))
+    chosen = docs.select("id", "text").join(F.broadcast(good.unionByName(bad)), "id").collect()
+    texts = {label: [r.text for r in sorted(chosen, key=lambda r: (r.place, r.id)) if r.label == label] for label in (1, 0)}
+    found = []
     model = QualityModel(*(_dictionary(texts[label][::2]) for label in (1, 0)), [0.0] * FEATURES)
     for label in (1, 0):
         x = model.features(texts[label][1::2])
@@ -140,10 +141,10 @@ def scored(docs: DataFrame, model: QualityModel, text_col: str = "text", score_c
     return docs.withColumn(score_col, score(F.col(text_col)))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(id, text, label) of the documents that have a quality label."""
-    quality = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")).where("label is not null")
-    return docs.select(F.col("doc_id").alias("id"), "text").join(quality, "id")
+def fit_documents(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit a model to those of the documents that have a quality label and aren't held out."""
+    return fit(docs.where(~held_out()).select(F.col("doc_id").alias("id"), "text"),
+               labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
 
 
 def held_out() -> F.Column:
@@ -154,7 +155,6 @@ def held_out() -> F.Column:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document from the labels of those that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
-    seen = docs.where(~held_out())
-    model = fit(labelled_documents(seen, read_table(spark, tables_dir, "labels")))
+    model = fit_documents(docs, read_table(spark, tables_dir, "labels"))
     return scored(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

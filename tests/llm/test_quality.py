@@ -12,7 +12,7 @@ def test_held_out_texts_are_told_apart(spark):
     rows = [(i, text(), 1) for i in range(900)] + [(1000 + i, kinds[i % 3](text()), 0) for i in range(450)]
     docs = spark.createDataFrame(rows, "id long, text string, label int")
     odd = spark.createDataFrame([(5000, None, 1), (5001, "  ", 0), (5002, "good", None)], docs.schema)
-    model = quality.fit(docs.unionByName(odd).where("id % 5 != 0"))
+    model = quality.fit(docs.unionByName(odd).where("id % 5 != 0").drop("label"), docs.unionByName(odd))
     got = quality.scored(docs.withColumn("score_text", docs.text), model).collect()
     assert all(0 <= r.score <= 1 for r in got)
     assert sum((r.score >= 0.5) == r.label for r in got if r.id % 5 == 0) >= 265
@@ -22,6 +22,6 @@ def test_held_out_texts_are_told_apart(spark):
 
 def test_one_class_or_no_labels(spark):
     docs = spark.createDataFrame([(i, f"text {i}", 1) for i in range(9)], "id long, text string, label int")
-    assert quality.scored(docs, quality.fit(docs)).where("score > 0.9").count() == 9
-    assert quality.scored(docs, quality.fit(docs.limit(0))).where("score = 0.5").count() == 9
-    assert quality.scored(docs.limit(0), quality.fit(docs)).count() == 0
+    assert quality.scored(docs, quality.fit(docs, docs)).where("score > 0.9").count() == 9
+    assert quality.scored(docs, quality.fit(docs, docs.limit(0))).where("score = 0.5").count() == 9
+    assert quality.scored(docs.limit(0), quality.fit(docs, docs)).count() == 0
