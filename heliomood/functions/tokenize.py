@@ -4,8 +4,8 @@ A text is split on white space; from each chunk the characters `. , ; : ! ?
 ( )` and quote characters are cut off at both ends as one-character tokens,
 except that emoticons, the irony mark `(!)` and links stay whole, and a
 contraction such as `don't` becomes `do` + `n't`. Mentions and hashtags keep
-their `@` and `#` (those are not cut characters). A sentence ends after a run
-of tokens made only of `. ! ?`, or at an empty line.
+their `@` and `#` (those are not cut characters). A sentence ends after each
+token made only of `. ! ?`, or at an empty line.
 
 These are small per-text helpers; the jobs apply them to whole columns in
 Arrow batches (see ``heliomood.operators.sentiment`` and ``...text``).
@@ -43,6 +43,10 @@ def split_chunk(chunk: str) -> list[str]:
     """Tokens of one white-space-free chunk."""
     if chunk.lower() in EMOTICON_LOWER or chunk == IRONY_MARK or _LINK.match(chunk):
         return [chunk]
+    if chunk.startswith(IRONY_MARK):
+        return [IRONY_MARK, *split_chunk(chunk[len(IRONY_MARK):])]
+    if chunk.endswith(IRONY_MARK):
+        return [*split_chunk(chunk[:-len(IRONY_MARK)]), IRONY_MARK]
     i, j = 0, len(chunk)
     while i < j and chunk[i] in EDGE_PUNCTUATION:
         i += 1
@@ -69,7 +73,7 @@ def sentence_tokens(text: str | None) -> list[tuple[int, str]]:
         for chunk in block.split():
             for tok in split_chunk(chunk):
                 is_end = bool(_ENDER.match(tok))
-                if out and ((first and bi > 0) or (after_end and not is_end)):
+                if out and ((first and bi > 0) or after_end):
                     sent += 1
                 first = False
                 out.append((sent, tok))

@@ -30,8 +30,8 @@ each text and runs the fold, because the fold depends on token order and
 state (an ordered scan, not a join plus an average). The lexicon reaches the
 executors once, as a broadcast variable, when it is small enough (a lexicon
 is a bounded resource table, checked against ``MAX_INLINE_LEXICON``); beyond
-that bound the distinct texts' tokens are joined to the lexicon, regrouped
-per text and folded, and the scores joined back.
+that bound the forms in each distinct text are joined to the lexicon, and the
+scores joined back.
 """
 
 from __future__ import annotations
@@ -118,10 +118,10 @@ def word_entries(lexicon: DataFrame, profile: LanguageProfile) -> DataFrame:
 
 def _entries_dict(entries: DataFrame) -> dict | None:
     """The word entries as {form: (p, s, i, mod)}, or None when above the size bound."""
-    n = entries.count()
-    if n > MAX_INLINE_LEXICON:
+    rows = entries.limit(MAX_INLINE_LEXICON + 1).collect()
+    if len(rows) > MAX_INLINE_LEXICON:
         return None
-    d = {r["form"]: (float(r["p"]), float(r["s"]), float(r["i"]), bool(r["mod"])) for r in entries.collect()}
+    d = {r["form"]: (float(r["p"]), float(r["s"]), float(r["i"]), bool(r["mod"])) for r in rows}
     if not d:
         raise ValueError("the sentiment lexicon has no entries for this language")
     return d
@@ -129,80 +129,103 @@ def _entries_dict(entries: DataFrame) -> dict | None:
 
 # ---------------------------------------------------------------- the fold
 
-def _clamp(x: float) -> float:
-    return -1.0 if x < -1.0 else 1.0 if x > 1.0 else x
-
-
-def fold_tokens(toks: list[str], lookup, profile: LanguageProfile) -> list[tuple[str, float, float, str | None]]:
-    """Assessments (words, polarity, subjectivity, label) of lower-cased tokens, by the rules above.
-
-    ``lookup(form)`` returns (polarity, subjectivity, intensity, is_modifier) or None.
-    """
-    negs, suffixes = profile.negations, profile.adverb_suffixes
-    a: list[list] = []  # [words, p, s, i, negated, kind]
-    m = n = None
-    idx, size = 0, len(toks)
-    while idx < size:
-        w = toks[idx]
-        e = None
-        if idx < size - 2:
-            key = f"{w} {toks[idx + 1]} {toks[idx + 2]}"
-            e = lookup(key)
-            if e is not None:
-                w, idx = key, idx + 2
-        if e is None and idx < size - 1:
-            key = f"{w} {toks[idx + 1]}"
-            e = lookup(key)
-            if e is not None:
-                w, idx = key, idx + 1
-        if e is None:
-            e = lookup(w)
-        if e is not None:
-            p, s, i, mod = e
-            if m is None:
-                a.append([[w], p, s, i, False, None])
-            else:
-                last = a[-1]
-                last[0].append(w)
-                last[1], last[2], last[3], last[5] = _clamp(p * last[3]), _clamp(s * last[3]), i, None
-            if n is not None:
-                last = a[-1]
-                last[0].insert(0, n)
-                last[3] = 1.0 / (last[3] or 1.0)
-                last[4] = True
-            m = w if mod else None
-            n = w if w in negs else None
+@dataclass
+class Phrase:
+    """A scored phrase while its text is being read."""
+
+    words: list[str]
+    polarity: float
+    subjectivity: float
+    intensity: float = 1.0
+    label: str | None = None
+    negated: bool = False
+
+    def scale(self, polarity: float, subjectivity: float, factor: float) -> None:
+        """Take new scores, multiplied by ``factor`` and kept within -1 and 1."""
+        self.polarity = min(1.0, max(-1.0, polarity * factor))
+        self.subjectivity = min(1.0, max(-1.0, subjectivity * factor))
+
+    def result(self) -> tuple[str, float, float, str | None]:
+        if self.negated:
+            return " ".join(self.words), -0.5 * self.polarity, self.subjectivity, "negated"
+        return " ".join(self.words), self.polarity, self.subjectivity, self.label
+
+
+class WordScores:
+    """Lexicon entries (polarity, subjectivity, intensity, is modifier) by form; knows which words begin an idiom."""
+
+    def __init__(self, entries: dict[str, tuple[float, float, float, bool]]):
+        self.entries = entries
+        self.openers = {form.split(" ", 1)[0] for form in entries if " " in form}
+
+    def units(self, toks: list[str]):
+        """(unit, entry) from left to right; a unit is an idiom of three or two tokens, or one token (entry None if unknown)."""
+        at = 0
+        while at < len(toks):
+            width = min(3, len(toks) - at) if toks[at] in self.openers else 1
+            while width > 1 and " ".join(toks[at:at + width]) not in self.entries:
+                width -= 1
+            unit = " ".join(toks[at:at + width])
+            yield unit, self.entries.get(unit)
+            at += width
+
+
+class Reader:
+    """Reads the units of one text and keeps its phrases, the pending modifier and the pending negation."""
+
+    def __init__(self, profile: LanguageProfile):
+        self.profile, self.phrases = profile, []
+        self.modifier = self.negation = ""
+
+    def known(self, word: str, entry: tuple[float, float, float, bool]) -> None:
+        """Rules 2 to 4."""
+        polarity, subjectivity, intensity, modifies = entry
+        if self.modifier:
+            phrase = self.phrases[-1]
+            phrase.scale(polarity, subjectivity, phrase.intensity)
+            phrase.words.append(word)
+            phrase.intensity, phrase.label = intensity, None
+        else:
+            phrase = Phrase([word], polarity, subjectivity, intensity)
+            self.phrases.append(phrase)
+        if self.negation:
+            phrase.words.insert(0, self.negation)
+            phrase.negated, phrase.intensity = True, 1.0 / (intensity or 1.0)
+        self.modifier = word if modifies else ""
+        self.negation = word if word in self.profile.negations else ""
+
+    def unknown(self, word: str) -> None:
+        """Rules 5 to 8."""
+        if word in self.profile.negations:
+            self.negation = word
+        elif len(word.strip("'")) > 1:
+            self.negation = ""
+        if self.negation and self.modifier.endswith(self.profile.adverb_suffixes):
+            self.phrases[-1].words.append(self.negation)
+            self.phrases[-1].negated, self.negation = True, ""
+        elif len(word) > 2:
+            self.modifier = ""
+        if word == "!" and self.phrases:
+            loud = self.phrases[-1]
+            loud.words.append(word)
+            loud.polarity = min(1.0, max(-1.0, 1.25 * loud.polarity))
+        elif word == IRONY_MARK:
+            self.phrases.append(Phrase([word], 0.0, 1.0, label="irony"))
+        elif word in EMOTICON_LOWER:
+            self.phrases.append(Phrase([word], EMOTICON_LOWER[word], 1.0, label="mood"))
+
+
+def score_text(text: str | None, scores: WordScores, profile: LanguageProfile) -> tuple[float, float, list]:
+    """(polarity, subjectivity, phrases) of one text; null or one-character text gives 0, 0."""
+    reader = Reader(profile)
+    for unit, entry in scores.units(tokens(text.lower()) if text and len(text) > 1 else []):
+        if entry is None:
+            reader.unknown(unit)
         else:
-            if w in negs:
-                n = w
-            elif n is not None and len(w.strip("'")) > 1:
-                n = None
-            if n is not None and m is not None and m.endswith(suffixes):
-                a[-1][0].append(n)
-                a[-1][4] = True
-                n = None
-            elif m is not None and len(w) > 2:
-                m = None
-            if w == "!" and a:
-                a[-1][0].append("!")
-                a[-1][1] = _clamp(a[-1][1] * 1.25)
-            if w == IRONY_MARK:
-                a.append([[w], 0.0, 1.0, 1.0, False, "irony"])
-            emo = EMOTICON_LOWER.get(w)
-            if emo is not None:
-                a.append([[w], emo, 1.0, 1.0, False, "mood"])
-        idx += 1
-    return [(" ".join(x[0]), x[1] * -0.5 if x[4] else x[1], x[2], "negated" if x[4] else x[5]) for x in a]
-
-
-def score_text(text: str | None, lookup, profile: LanguageProfile) -> tuple[float, float, list]:
-    """(polarity, subjectivity, assessments) of one text; null or one-character text gives 0, 0."""
-    if text is None or len(text) <= 1:
-        return 0.0, 0.0, []
-    a = fold_tokens(tokens(text.lower()), lookup, profile)
-    if not a:
-        return 0.0, 0.0, a
-    return sum(x[1] for x in a) / len(a), sum(x[2] for x in a) / len(a), a
+            reader.known(unit, entry)
+    found = [phrase.result() for phrase in reader.phrases]
+    n = len(found) or 1
+    return sum(x[1] for x in found) / n, sum(x[2] for x in found) / n, found
 
 
 _SCORE_TYPE = T.StructType([T.StructField("polarity", T.DoubleType()), T.StructField("subjectivity", T.DoubleType())])
@@ -212,40 +235,31 @@ _ASSESS_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
-def _score_udf(bc, profile: LanguageProfile, keep_all: bool):
+def _as_column(results: list[tuple[float, float, list]], keep_all: bool) -> pd.Series | pd.DataFrame:
     if keep_all:
-        @F.pandas_udf(_ASSESS_TYPE)
-        def run(texts: pd.Series) -> pd.Series:
-            get = bc.value.get
-            return pd.Series([[dict(zip(("words", "polarity", "subjectivity", "label"), x))
-                               for x in score_text(t, get, profile)[2]] for t in texts])
-    else:
-        @F.pandas_udf(_SCORE_TYPE)
-        def run(texts: pd.Series) -> pd.DataFrame:
-            get = bc.value.get
-            res = [score_text(t, get, profile) for t in texts]
-            return pd.DataFrame({"polarity": [r[0] for r in res], "subjectivity": [r[1] for r in res]})
-    return run
+        return pd.Series([[dict(zip(("words", "polarity", "subjectivity", "label"), x)) for x in r[2]] for r in results],
+                         dtype=object)
+    return pd.DataFrame({"polarity": [r[0] for r in results], "subjectivity": [r[1] for r in results]})
+
+
+def _typed(run, keep_all: bool):
+    """``run`` as a pandas UDF that returns phrases or scores."""
+    run.__annotations__["return"] = pd.Series if keep_all else pd.DataFrame
+    return F.pandas_udf(run, _ASSESS_TYPE if keep_all else _SCORE_TYPE)
+
+
+def _score_udf(bc, profile: LanguageProfile, keep_all: bool):
+    def run(texts: pd.Series):
+        return _as_column([score_text(t, bc.value, profile) for t in texts], keep_all)
+    return _typed(run, keep_all)
 
 
 def _joined_udf(profile: LanguageProfile, keep_all: bool):
-    """Fold over per-text arrays of (pos, w, w2, w3, e1, e2, e3) gathered by joins."""
-    @F.pandas_udf(_ASSESS_TYPE if keep_all else _SCORE_TYPE)
-    def run(texts: pd.Series, arrs: pd.Series):
-        out = []
-        for t, arr in zip(texts, arrs):
-            local = {}
-            for r in arr:
-                for k, ek in (("w", "e1"), ("w2", "e2"), ("w3", "e3")):
-                    if r[k] is not None and r[ek] is not None:
-                        e = r[ek]
-                        local[r[k]] = (e["p"], e["s"], e["i"], e["mod"])
-            out.append(score_text(t, local.get, profile))
-        if keep_all:
-            return pd.Series([[dict(zip(("words", "polarity", "subjectivity", "label"), x)) for x in r[2]]
-                              for r in out])
-        return pd.DataFrame({"polarity": [r[0] for r in out], "subjectivity": [r[1] for r in out]})
-    return run
+    """Scores each text by the lexicon entries (form, p, s, i, mod) that were joined to it."""
+    def run(texts: pd.Series, found: pd.Series):
+        return _as_column([score_text(t, WordScores({e["form"]: (e["p"], e["s"], e["i"], e["mod"]) for e in entries}), profile)
+                           for t, entries in zip(texts, found)], keep_all)
+    return _typed(run, keep_all)
 
 
 def _score_struct(texts: DataFrame, text_col: str, entries: DataFrame, profile: LanguageProfile,
@@ -254,41 +268,29 @@ def _score_struct(texts: DataFrame, text_col: str, entries: DataFrame, profile:
     d = _entries_dict(entries)
     if d is None:
         return _score_by_join(texts, text_col, entries, profile, keep_all, out_col)
-    bc = texts.sparkSession.sparkContext.broadcast(d)
+    bc = texts.sparkSession.sparkContext.broadcast(WordScores(d))
     return texts.withColumn(out_col, _score_udf(bc, profile, keep_all)(F.col(text_col)))
 
 
 def _score_by_join(texts: DataFrame, text_col: str, entries: DataFrame, profile: LanguageProfile,
                    keep_all: bool, out_col: str) -> DataFrame:
-    """Scoring for lexicons too large to ship whole: the distinct texts' tokens and
-    their two- and three-token spans are joined to the lexicon, regrouped per
-    text and folded; scores are joined back on the text."""
-    distinct = (texts.where(F.col(text_col).isNotNull() & (F.length(text_col) > 1))
-                .select(F.col(text_col).alias("_t")).distinct())
-    toks = distinct.select("_t", _tokens_udf(F.lower("_t")).alias("_toks"))
-    ex = toks.select("_t", "_toks", F.posexplode("_toks").alias("_i", "w"))
-    size = F.size("_toks")
-    ex = ex.select(
-        "_t", "_i", "w",
-        F.when(F.col("_i") + 2 <= size,
-               F.concat_ws(" ", "w", F.element_at("_toks", F.col("_i") + 2))).alias("w2"),
-        F.when(F.col("_i") + 3 <= size,
-               F.concat_ws(" ", "w", F.element_at("_toks", F.col("_i") + 2),
-                           F.element_at("_toks", F.col("_i") + 3))).alias("w3"),
-    )
-    ent = entries.select("form", F.struct("p", "s", "i", "mod").alias("e"))
-    for src, dst in (("w", "e1"), ("w2", "e2"), ("w3", "e3")):
-        ex = ex.join(ent.withColumnRenamed("form", src).withColumnRenamed("e", dst), src, "left")
-    grouped = ex.groupBy("_t").agg(
-        F.collect_list(F.struct("_i", "w", "w2", "w3", "e1", "e2", "e3")).alias("_arr"))
-    scored = grouped.select(F.col("_t").alias(text_col),
-                            _joined_udf(profile, keep_all)(F.col("_t"), F.col("_arr")).alias(out_col))
+    """Scoring for lexicons too large to ship whole: the forms that may occur in each
+    distinct text are joined to the lexicon, and the text is scored by those found."""
+    distinct = texts.where(F.length(text_col) > 1).select(F.col(text_col).alias("_t")).distinct()
+    forms = distinct.select("_t", F.explode(_forms_udf("_t")).alias("form")).join(entries, "form")
+    found = forms.groupBy("_t").agg(F.collect_list(F.struct("form", "p", "s", "i", "mod")).alias("_found"))
+    scored = distinct.join(found, "_t", "left").select(
+        F.col("_t").alias(text_col),
+        _joined_udf(profile, keep_all)(F.col("_t"), F.coalesce("_found", F.array())).alias(out_col))
     return texts.join(scored, text_col, "left")
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _tokens_udf(texts: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else tokens(t) for t in texts])
+def _forms_udf(texts: pd.Series) -> pd.Series:
+    """All different runs of one to three tokens of each text."""
+    def forms(toks: list[str]) -> list[str]:
+        return sorted({" ".join(toks[i:i + n]) for n in (1, 2, 3) for i in range(len(toks) - n + 1)})
+    return pd.Series([forms(tokens(t.lower())) for t in texts], dtype=object)
 
 
 def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
@@ -326,22 +328,3 @@ def assessments(df: DataFrame, lexicon: DataFrame, id_col: str = "id", text_col:
             .select(id_col, (F.col("seq") + 1).cast("int").alias("seq"),
                     F.col("a.words").alias("words"), F.col("a.polarity").alias("polarity"),
                     F.col("a.subjectivity").alias("subjectivity"), F.col("a.label").alias("label")))
-
-
-def weighted_sentiment(terms: DataFrame, lexicon: DataFrame, id_col: str = "id", term_col: str = "term",
-                       weight_col: str = "weight", profile: LanguageProfile = DUTCH) -> DataFrame:
-    """Sentiment of bags of words: weight-weighted mean over lexicon terms, each scored alone.
-
-    Returns (id, polarity, subjectivity, terms) over documents with at least one lexicon term.
-    """
-    entries = word_entries(lexicon, profile).select(F.col("form").alias(term_col), "p", "s")
-    j = terms.join(F.broadcast(entries) if _small(entries) else entries, term_col)
-    return j.groupBy(id_col).agg(
-        (F.sum(F.col(weight_col) * F.col("p")) / F.sum(weight_col)).alias("polarity"),
-        (F.sum(F.col(weight_col) * F.col("s")) / F.sum(weight_col)).alias("subjectivity"),
-        F.count(F.lit(1)).alias("terms"),
-    )
-
-
-def _small(df: DataFrame) -> bool:
-    return df.count() <= MAX_INLINE_LEXICON

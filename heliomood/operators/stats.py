@@ -57,7 +57,7 @@ def spearman_pairs(df: DataFrame, pairs: dict[str, tuple[str, str]], name_col: s
     stats = df.sparkSession.range(1).select(names).join(stats, name_col, "left") \
         .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     rho = F.when(F.col("n") >= 3, F.col("rho"))
-    t = rho * F.sqrt((F.col("n") - 2) / (1 - rho * rho))
+    t = rho * F.sqrt(F.try_divide(F.col("n") - 2, 1 - rho * rho))
     p = (F.when(rho.isNull(), F.lit(None))
          .when(F.abs(rho) >= 1.0, F.lit(0.0))
          .otherwise(pv.t_two_sided_col(t, (F.col("n") - 2).cast("double"))))
@@ -175,7 +175,7 @@ def fleiss_kappa(df: DataFrame, group_col: str, votes_col: str) -> DataFrame:
     t = t.join(mode, group_col, "left")
     kept = t.where(F.col("_n") == F.col("raters"))
     n = F.col("raters").cast("double")
-    p_i = (F.aggregate("_v", F.lit(0.0), lambda a, v: a + v * v) - n) / (n * (n - 1))
+    p_i = F.try_divide(F.aggregate("_v", F.lit(0.0), lambda a, v: a + v * v) - n, n * (n - 1))
     per_task = kept.select(group_col, "raters", "_v", p_i.alias("_pi"))
     cats = per_task.select(group_col, "raters", F.posexplode("_v").alias("_j", "_nij"))         .groupBy(group_col, "raters", "_j").agg(F.sum("_nij").alias("_sj"))
     sizes = per_task.groupBy(group_col).agg(F.count(F.lit(1)).alias("tasks"), F.avg("_pi").alias("_pbar"))

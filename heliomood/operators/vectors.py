@@ -43,6 +43,10 @@ def top_k_per_group(df: DataFrame, group: str, order, k: int, rank_col: str = "r
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
+# Similarities that agree to so many digits rank as equal; their sums depend on the order of the terms.
+TIE_DIGITS = 12
+
+
 def norms(weights: DataFrame, id_col: str, weight_col: str = "tfidf") -> DataFrame:
     return weights.groupBy(id_col).agg(F.sqrt(F.sum(F.col(weight_col) * F.col(weight_col))).alias("_norm"))
 
@@ -60,7 +64,7 @@ def cosine_neighbors(weights: DataFrame, id_col: str, k: int = 10, weight_col: s
     pairs = a.join(b, "term").where(F.col("_a") != F.col("_b"))
     sims = pairs.groupBy("_a", "_b").agg(F.sum(F.col("_ua") * F.col("_ub")).alias("similarity")) \
         .where(F.col("similarity") > 0)
-    ranked = top_k_per_group(sims, "_a", [F.col("similarity").desc(), F.col("_b").asc()], k)
+    ranked = top_k_per_group(sims, "_a", [F.round("similarity", TIE_DIGITS).desc(), F.col("_b").asc()], k)
     return ranked.select(F.col("_a").alias(id_col), "rank", F.col("_b").alias("neighbor_id"), "similarity")
 
 
@@ -75,6 +79,7 @@ def search(weights: DataFrame, idf: DataFrame, words: list[str], id_col: str, k:
         F.sum(F.col("tfidf") * F.col("idf")).alias("_dot"))
     s = dot.join(dn, id_col).withColumn("_k", F.lit(0)).join(F.broadcast(qnorm.withColumn("_k", F.lit(0))), "_k")
     s = s.select(id_col, (F.col("_dot") / (F.col("_norm") * F.col("_qn"))).alias("score")).where(F.col("score") > 0)
-    top = s.orderBy(F.col("score").desc(), F.col(id_col).asc()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.col("score").desc(), F.col(id_col).asc()))
+    order = [F.round("score", TIE_DIGITS).desc(), F.col(id_col).asc()]
+    top = s.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order))
                       .cast("int").alias("rank"), id_col, "score")

@@ -131,8 +131,10 @@ def term_posterior_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def information_gain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Information gain and gain ratio of each term's presence for the review score."""
-    _, labels, _, tcounts = _training(spark, tables_dir)
-    return learn.information_gain(tcounts, labels, ID).select("term", "gain", "gain_ratio")
+    _, labels, counts, tcounts = _training(spark, tables_dir)
+    gains = learn.information_gain(tcounts, labels, ID).select("term", "gain", "gain_ratio")
+    # Terms that only reviews outside the training set have tell nothing about the score.
+    return counts.select("term").distinct().join(gains, "term", "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
 
 
 def feature_selection_job(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
