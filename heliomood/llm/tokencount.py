@@ -82,8 +82,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     ``sections`` maps a text's UTF-8 bytes to the first bytes of its sections, 0
     first; by default the lines. start and end count characters, end excluded;
-    crossing counts the document's tokens that span a border of this section at
-    its start. Null and empty texts have one empty section.
+    crossing is 1 where a token spans the border at the section's start. Null and empty texts have one empty section.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
