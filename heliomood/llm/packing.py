@@ -58,7 +58,7 @@ def encoded(texts: list[str], tokenizer_path: str, end_id: int) -> list[bytes]:
     if len(known) + len(new) > REMEMBERED_WORDS:
         known.clear()
         new = list(set().union(*words))
-    for word, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+    for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
         known[word] = np.array(e.ids, "<u4").tobytes()
     end = np.array([end_id], "<u4").tobytes()
     return [b"".join(map(known.__getitem__, w)) + end for w in words]
