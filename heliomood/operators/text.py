@@ -42,9 +42,8 @@ def word_tokens(text: Column) -> Column:
     return F.transform(toks, lambda t: F.struct(t["sent"].alias("sent"), F.lower(t["word"]).alias("word")))
 
 
-def word_ngram_counts(df: DataFrame, text_col: str, n: int = 3) -> DataFrame:
-    """(ngram, count) of n consecutive word tokens within one sentence, over all rows."""
-    w = df.where(F.col(text_col).isNotNull()).select(word_tokens(F.col(text_col)).alias("_w"))
+def _sentence_grams(n: int) -> Column:
+    """Every n consecutive word tokens of ``_w`` that lie within one sentence, joined by blanks."""
     size = F.size("_w")
 
     def gram(t, i):
@@ -52,8 +51,28 @@ def word_ngram_counts(df: DataFrame, text_col: str, n: int = 3) -> DataFrame:
         words = [F.element_at(F.col("_w"), i + 1 + k)["word"] for k in range(n)]
         return F.when((i + n <= size) & (last["sent"] == t["sent"]), F.concat_ws(" ", *words))
 
-    grams = w.select(F.explode(F.filter(F.transform("_w", gram), lambda g: g.isNotNull())).alias("ngram"))
-    return grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
+    return F.filter(F.transform("_w", gram), lambda g: g.isNotNull())
+
+
+def word_ngram_counts(df: DataFrame, text_col: str, n: int = 3) -> DataFrame:
+    """(ngram, count) of n consecutive word tokens within one sentence, over all rows."""
+    w = df.where(F.col(text_col).isNotNull()).select(word_tokens(F.col(text_col)).alias("_w"))
+    return w.select(F.explode(_sentence_grams(n)).alias("ngram")).groupBy("ngram").agg(F.count(F.lit(1)).alias("count"))
+
+
+def frequent_phrases(df: DataFrame, text_col: str, threshold: int = 5, max_len: int = 4) -> DataFrame:
+    """(ngram, n, count) of the runs of 1 to ``max_len`` words found at least ``threshold`` times.
+
+    The parts of a frequent phrase are at least as frequent as the phrase itself,
+    so one count of all lengths finds the same phrases as a search length by length.
+    """
+    w = df.where(F.col(text_col).isNotNull()).select(word_tokens(F.col(text_col)).alias("_w"))
+
+    def sized(n: int) -> Column:
+        return F.transform(_sentence_grams(n), lambda g: F.struct(g.alias("ngram"), F.lit(n).alias("n")))
+
+    return w.select(F.inline(F.concat(*map(sized, range(1, max_len + 1))))).groupBy("ngram", "n").agg(F.count(F.lit(1)).alias("count")).where(
+        F.col("count") >= threshold)
 
 
 def previous_word_pairs(df: DataFrame, text_col: str) -> DataFrame:

@@ -6,17 +6,20 @@ for sentiment, `sentiment_lexicon`) from ``tables_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliomood.functions import pvalues as pv
 from heliomood.functions.dates import post_time
 from heliomood.operators import stats as st
+from heliomood.operators import tables
 from heliomood.operators import text as tx
 from heliomood.operators.ordered import global_row_number
 from heliomood.operators.sentiment import DUTCH, assessments, lexicon_load, score_texts
 from heliomood.plans.study import AMSTERDAM, _hourly
-from heliomood.session import read_table
+from heliomood.session import read_table, scratch_path, stored
+from heliomood.sources.posts import flatten_posts
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +187,6 @@ def tag_lexicon_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's language: the word list covering the largest share of its distinct words."""
-    from pyspark.sql import Window
     texts = distinct_post_texts(_posts(spark, tables_dir))
     toks = tx.token_table(texts, "id", "text").select("id", F.lower("word").alias("word")).where(
         F.col("word").rlike(r"\p{L}") & ~F.col("word").rlike(r"^[#@]") & ~F.col("word").rlike(r"^https?://"))
@@ -226,3 +228,49 @@ def multiclass_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.avg("recall").alias("recall"))
     macro = macro.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
     return per.unionByName(macro)
+
+
+POST_COLUMNS = ["id", "author", "time", "language", "shares", "text"]
+
+
+def posts_upsert_job(spark: SparkSession, tables_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """The post table after the archive was merged into it: of a redelivered post the latest version stays."""
+    landed = flatten_posts(_posts(spark, tables_dir), "source_file").select(*POST_COLUMNS, "source_file")
+    return stored(tables.merged(table, landed, "id", ["source_file", "shares"]), "post_table")
+
+
+def posts_table_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that pass the table's checks, with defaults for language and shares; the others go to a violations table."""
+    landed = flatten_posts(_posts(spark, tables_dir), "source_file").select(*POST_COLUMNS, "source_file")
+    rows = stored(tables.checked(landed, "id", ["time"], ["source_file", "shares"]), "checked_posts")
+    rows.where("reason is not null").write.parquet(scratch_path(spark, "post_violations"))
+    accepted = rows.where("reason is null").select(*POST_COLUMNS).fillna({"language": "und", "shares": 0})
+    return stored(accepted, "post_table")
+
+
+def phrase_mining_job(spark: SparkSession, tables_dir: str, threshold: int = 5, max_len: int = 4) -> DataFrame:
+    """Words and phrases of up to ``max_len`` words that posts use at least ``threshold`` times."""
+    return tx.frequent_phrases(_posts(spark, tables_dir).select("text"), "text", threshold, max_len)
+
+
+def frequent_itemsets_job(spark: SparkSession, tables_dir: str, support: float = 0.005) -> DataFrame:
+    """Sets of hashtags that at least a share ``support`` of all posts use together."""
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(tx.HASHTAG), 1), F.lower))
+    sets = stored(distinct_post_texts(_posts(spark, tables_dir)).select(tags.alias("items")), "hashtag_sets")
+    total = sets.count()
+    # The search rounds its bound up, so it gets a slightly lower one and the exact bound follows.
+    found = FPGrowth(itemsCol="items", minSupport=support * (1 - 1e-9)).fit(sets).freqItemsets
+    share = F.col("freq") / F.lit(max(total, 1))
+    return found.where(share >= support).select(F.array_sort("items").alias("items"), F.size("items").alias("size"),
+                                                share.alias("support"))
+
+
+def mention_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors and the accounts they mention, by number of posts, with each author's first three marked."""
+    posts = _posts(spark, tables_dir).where("text is not null and user is not null").groupBy("id_str").agg(
+        F.min(F.struct("text", F.lower("user.screen_name").alias("source"))).alias("p"))
+    names = F.array_distinct(F.transform(F.regexp_extract_all("p.text", F.lit(tx.MENTION), 1), F.lower))
+    edges = posts.select("p.source", F.explode(names).alias("target")).where("source != target")
+    counted = edges.groupBy("source", "target").agg(F.count(F.lit(1)).alias("posts"))
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.col("posts").desc(), "target"))
+    return counted.withColumn("rank", rank.cast("int")).withColumn("top3", F.col("rank") <= 3)

@@ -7,13 +7,17 @@ that is not blank after trimming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliomood.operators import learn
 from heliomood.operators import text as tx
 from heliomood.operators import vectors as vec
-from heliomood.session import read_table, scratch_path
+from heliomood.operators.ordered import global_row_number
+from heliomood.session import read_table, scratch_path, stored
 
 ID = "review_id"
 
@@ -142,7 +146,6 @@ def feature_selection_job(spark: SparkSession, tables_dir: str, top: int = 100)
     _, labels, _, tcounts = _training(spark, tables_dir)
     ig = learn.information_gain(tcounts, labels, ID).where(F.col("docs") >= 1)
     best = ig.orderBy(F.col("gain").desc(), F.col("term").asc()).limit(top)
-    from pyspark.sql import Window
     ranked = best.select(F.row_number().over(Window.orderBy(F.col("gain").desc(), F.col("term").asc()))
                          .cast("int").alias("rank"), "term", "gain", F.col("docs").cast("long").alias("docs"))
     out = scratch_path(spark, "selected_features")
@@ -210,24 +213,104 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.avg(d * d).alias("mse"), (r * r).alias("r2"))
 
 
-def shuffle_split_job(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
-    """Seeded folds 0..k-1 of the training reviews; the first N mod k folds hold one review more."""
-    from heliomood.operators.ordered import global_row_number
-    labels = training_labels(_reviews(spark, tables_dir))
-    keyed = labels.select(ID, F.xxhash64(F.lit(seed), F.col(ID)).alias("_h"))
-    ranked = global_row_number(keyed, [F.col("_h").asc(), F.col(ID).asc()], "_i")
-    n = labels.agg(F.count(F.lit(1)).alias("_n"))
+def consecutive_folds(rows: DataFrame, order: list, k: int) -> DataFrame:
+    """``rows`` with the column fold: 0..k-1 in the given order; the first N mod k folds hold one row more."""
+    ranked = global_row_number(rows, order, "_i")
+    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
     j = ranked.withColumn("_k", F.lit(0)).join(F.broadcast(n.withColumn("_k", F.lit(0))), "_k")
     i = F.col("_i") - 1
     big, rem = F.floor(F.col("_n") / k) + 1, F.col("_n") % k
     fold = F.when(i < rem * big, F.floor(i / big)).otherwise(
         rem + F.floor((i - rem * big) / F.greatest(F.floor(F.col("_n") / k), F.lit(1))))
-    return j.select(ID, fold.cast("int").alias("fold"))
+    return j.select(*rows.columns, fold.cast("int").alias("fold"))
+
+
+def shuffle_split_job(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Seeded folds 0..k-1 of the training reviews; the first N mod k folds hold one review more."""
+    labels = training_labels(_reviews(spark, tables_dir))
+    keyed = labels.select(ID, F.xxhash64(F.lit(seed), F.col(ID)).alias("_h"))
+    return consecutive_folds(keyed, ["_h", ID], k).select(ID, "fold")
+
+
+def _validated(spark: SparkSession, tables_dir: str, alphas: list[float], k: int) -> DataFrame:
+    _, labels, _, tcounts = _training(spark, tables_dir)
+    folds = stored(consecutive_folds(labels, [ID], k), "review_folds")
+    return learn.cross_validated(learn.naive_bayes_fold_scores(tcounts, folds, ID, alphas), folds, ID)
+
+
+def cross_validate_job(spark: SparkSession, tables_dir: str, k: int = 10, alpha: float = 0.0001) -> DataFrame:
+    """How well naive Bayes predicts reviews it was not trained on: means over k folds."""
+    return _validated(spark, tables_dir, [alpha], k).drop("alpha")
+
+
+ALPHAS = [0.0001, 0.001, 0.01, 0.1, 1.0]
+
+
+def grid_search_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Smoothing values of naive Bayes ranked by cross-validated accuracy."""
+    best = Window.orderBy(F.col("accuracy").desc(), "alpha")  # one row per value of ALPHAS
+    return _validated(spark, tables_dir, ALPHAS, k).select(
+        F.row_number().over(best).cast("int").alias("rank"), "alpha", "accuracy", "precision", "recall", "f1")
+
+
+def _numbered_terms(counts: DataFrame) -> DataFrame:
+    """(term, number): terms counted from 1 in code-point order."""
+    return global_row_number(counts.select("term").distinct(), ["term"], "number")
+
+
+def feature_matrix_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled reviews as text lines `score number:count ...` for other learners, also written as a text file."""
+    r = _reviews(spark, tables_dir).where(F.col("score").isNotNull() & F.col("review").isNotNull())
+    counts = vec.term_counts(r, ID, "review")
+    pairs = counts.join(_numbered_terms(counts), "term").groupBy(ID).agg(
+        F.array_sort(F.collect_list(F.struct("number", "count"))).alias("_terms"))
+    cells = F.transform("_terms", lambda t: F.concat_ws(":", t["number"], t["count"]))
+    lines = r.select(ID, "score").join(pairs, ID, "left").select(
+        ID, F.concat_ws(" ", F.col("score").cast("string"), cells).alias("line"))
+    lines = stored(lines, "feature_lines")
+    lines.select("line").write.text(scratch_path(spark, "feature_matrix"))
+    return lines
+
+
+@F.udf(VectorUDT())
+def _sparse(size, terms):
+    return Vectors.sparse(size, [(t.number - 1, t.tfidf) for t in terms or []])
+
+
+def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(review_id, features) of every review and (review_id, features, target) of the training reviews, +1 as 1."""
+    r, counts, _, weights = corpus(spark, tables_dir)
+    terms = stored(_numbered_terms(counts), "review_terms")
+    size = terms.count()
+    rows = weights.join(terms, "term").groupBy(ID).agg(F.array_sort(F.collect_list(F.struct("number", "tfidf"))).alias("_t"))
+    every = r.where(F.col("review").isNotNull()).select(ID).join(rows, ID, "left").select(
+        ID, _sparse(F.lit(size), "_t").alias("features"))
+    every = stored(every, "review_features")
+    labels = training_labels(r).select(ID, (F.col("label") == 1).cast("double").alias("target"))
+    return every, every.join(labels, ID)
+
+
+def logistic_classify_job(spark: SparkSession, tables_dir: str, penalty: float = 0.1) -> DataFrame:
+    """Class and probability of +1 of every review by logistic regression on tf-idf."""
+    every, training = _features(spark, tables_dir)
+    model = LogisticRegression(featuresCol="features", labelCol="target", maxIter=100, standardization=False,
+                               regParam=penalty / max(training.count(), 1)).fit(training)
+    p = F.get(vector_to_array("probability"), F.lit(1))
+    return model.transform(every).select(ID, F.when(p >= 0.5, 1).otherwise(-1).alias("predicted"), p.alias("probability"))
+
+
+def svm_classify_job(spark: SparkSession, tables_dir: str, cost: float = 1.0) -> DataFrame:
+    """Class and margin of every review by a linear support-vector machine on tf-idf."""
+    every, training = _features(spark, tables_dir)
+    # The library weighs the penalty against the mean loss, the cost weighs the summed loss.
+    model = LinearSVC(featuresCol="features", labelCol="target", maxIter=100, standardization=False,
+                      regParam=1 / (cost * max(training.count(), 1))).fit(training)
+    margin = F.get(vector_to_array("rawPrediction"), F.lit(1))
+    return model.transform(every).select(ID, F.when(margin >= 0, 1).otherwise(-1).alias("predicted"), margin.alias("margin"))
 
 
 def class_rebalance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The n smallest-id training reviews of every class, n the minority class size."""
-    from pyspark.sql import Window
     labels = training_labels(_reviews(spark, tables_dir))
     n = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_c")).agg(F.min("_c").alias("_n"))
     ranked = labels.withColumn("_r", F.row_number().over(Window.partitionBy("label").orderBy(ID)))
@@ -259,7 +342,6 @@ def lexical_diversity_job(spark: SparkSession, tables_dir: str, n: int = 100) ->
     A token adds 1 to every window in which it is the first occurrence of its
     word; that count comes from the position of the word's previous occurrence.
     """
-    from pyspark.sql import Window
     r = _reviews(spark, tables_dir).where(F.col("review").isNotNull())
     toks = tx.token_table(r.select(F.col(ID).alias("id"), "review"), "id", "review") \
         .select(F.col("id").alias(ID), "pos", F.lower("word").alias("word")).where(F.col("word").rlike(r"[\p{L}\p{N}]"))

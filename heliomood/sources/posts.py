@@ -76,11 +76,11 @@ def with_time(df: DataFrame) -> DataFrame:
     return df.withColumn("time", post_time()).withColumn("era", post_era())
 
 
-def flatten_posts(df: DataFrame) -> DataFrame:
+def flatten_posts(df: DataFrame, *keep: str) -> DataFrame:
     """Nested post records → (id, author, time, language, shares, is_repost, text).
 
     The text is the extended text when present, else the plain text; a repost
-    is rebuilt as `RT @author: original text`.
+    is rebuilt as `RT @author: original text`. Columns named in ``keep`` are added as they are.
     """
     rs = F.col("retweeted_status")
     is_repost = rs.isNotNull()
@@ -94,4 +94,5 @@ def flatten_posts(df: DataFrame) -> DataFrame:
         F.col("retweet_count").cast("long").alias("shares"),
         is_repost.alias("is_repost"),
         F.when(is_repost, repost_text).otherwise(own).alias("text"),
+        *keep,
     )
