@@ -129,3 +129,46 @@ def mention_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(kind, value, occurrences, posts) over all rows."""
     return mentions(df, id_col, text_col).groupBy("kind", "value").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("posts"))
+
+
+def shared_phrases(df: DataFrame, id_col: str, text_col: str, n: int = 5) -> DataFrame:
+    """(a, b, overlap) for texts that share a run of n words: distinct shared runs by all runs of ``a``, at most 1."""
+    words = df.select(F.col(id_col).alias("a"), F.transform(word_tokens(F.col(text_col)), lambda t: t["word"]).alias("_w"))
+    size = F.size("_w")
+    runs = F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.array_join(F.slice("_w", i, n), " ")))
+    grams = words.select("a", F.explode(runs).alias("gram")).groupBy("a", "gram").agg(F.count(F.lit(1)).alias("uses"))
+    pairs = grams.select("a", "gram").join(grams.select(F.col("a").alias("b"), "gram"), "gram").where(F.col("a") != F.col("b"))
+    totals = grams.groupBy("a").agg(F.sum("uses").alias("runs"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).join(totals, "a").select(
+        "a", "b", F.least(F.col("shared") / F.col("runs"), F.lit(1.0)).alias("overlap"))
+
+
+# Kinds of names; a name listed under several is of the first.
+ENTITY_KINDS = ["PERS", "LOC", "ORG"]
+
+
+def entity_mentions(df: DataFrame, names: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, pos, entity, kind): listed names in texts, ignoring case; from left to right, the longest at each token.
+
+    ``names`` has the columns entry and kind. Runs of tokens are joined to the entries, so the list may be of any size.
+    """
+    parts = F.filter(F.split("entry", r"\s+"), lambda w: w != "")
+    place = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, ENTITY_KINDS)), F.col("kind")), F.lit(0)), F.lit(9))
+    entries = names.select(F.lower(F.array_join(parts, " ")).alias("_key"), F.size(parts).alias("_n"), F.struct(
+        place.alias("place"), "kind").alias("_k")).where(F.col("_n") > 0).groupBy("_key", "_n").agg(F.min("_k")["kind"].alias("kind"))
+    longest = entries.agg(F.max("_n")).first()[0] or 1
+
+    def runs(_, i):
+        return F.transform(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("_w") - i)), lambda n: F.struct(
+            i.alias("pos"), (i + n).alias("end"), F.array_join(F.slice("_w", i + 1, n), " ").alias("entity")))
+
+    words = df.select(F.col(id_col).alias("id"), F.transform(sentence_tokens_col(F.col(text_col)), lambda t: t["word"]).alias("_w"))
+    found = words.select("id", F.explode(F.flatten(F.transform("_w", runs))).alias("_r")).select(
+        "id", "_r", F.lower("_r.entity").alias("_key")).join(entries, "_key")
+    # Longer names first at the same token.
+    ordered = found.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
+        "_r.pos", (-F.col("_r.end")).alias("back"), "_r.entity", "kind"))).alias("_m"))
+    start = F.struct(F.lit(0).alias("free"), F.slice("_m", 1, 0).alias("kept"))
+    kept = F.aggregate("_m", start, lambda s, m: F.when(m["pos"] >= s["free"], F.struct(
+        (-m["back"]).alias("free"), F.concat(s["kept"], F.array(m)).alias("kept"))).otherwise(s), lambda s: s["kept"])
+    return ordered.select("id", F.explode(kept).alias("_m")).select("id", "_m.pos", "_m.entity", "_m.kind")

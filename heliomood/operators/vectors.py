@@ -51,8 +51,9 @@ def norms(weights: DataFrame, id_col: str, weight_col: str = "tfidf") -> DataFra
     return weights.groupBy(id_col).agg(F.sqrt(F.sum(F.col(weight_col) * F.col(weight_col))).alias("_norm"))
 
 
-def cosine_neighbors(weights: DataFrame, id_col: str, k: int = 10, weight_col: str = "tfidf") -> DataFrame:
-    """(id, rank, neighbor_id, similarity): the k most cosine-similar other documents.
+def cosine_neighbors(weights: DataFrame, id_col: str, k: int = 10, weight_col: str = "tfidf",
+                     among: DataFrame | None = None) -> DataFrame:
+    """(id, rank, neighbor_id, similarity): the k most cosine-similar other documents, or of those with an id in ``among``.
 
     Exact: postings are joined on the term, products summed per document
     pair, and only pairs sharing a term (similarity > 0) are ever formed.
@@ -61,6 +62,8 @@ def cosine_neighbors(weights: DataFrame, id_col: str, k: int = 10, weight_col: s
     unit = weights.join(n, id_col).select(id_col, "term", (F.col(weight_col) / F.col("_norm")).alias("_u"))
     a = unit.select(F.col(id_col).alias("_a"), "term", F.col("_u").alias("_ua"))
     b = unit.select(F.col(id_col).alias("_b"), "term", F.col("_u").alias("_ub"))
+    if among is not None:
+        b = b.join(among.select(F.col(id_col).alias("_b")), "_b", "left_semi")
     pairs = a.join(b, "term").where(F.col("_a") != F.col("_b"))
     sims = pairs.groupBy("_a", "_b").agg(F.sum(F.col("_ua") * F.col("_ub")).alias("similarity")) \
         .where(F.col("similarity") > 0)

@@ -274,3 +274,8 @@ def mention_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = edges.groupBy("source", "target").agg(F.count(F.lit(1)).alias("posts"))
     rank = F.row_number().over(Window.partitionBy("source").orderBy(F.col("posts").desc(), "target"))
     return counted.withColumn("rank", rank.cast("int")).withColumn("top3", F.col("rank") <= 3)
+
+
+def entity_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons, places and organisations of the gazetteer that posts name."""
+    return tx.entity_mentions(distinct_post_texts(_posts(spark, tables_dir)), read_table(spark, tables_dir, "gazetteer"), "id", "text")

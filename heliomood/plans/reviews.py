@@ -311,11 +311,25 @@ def svm_classify_job(spark: SparkSession, tables_dir: str, cost: float = 1.0) ->
 
 def class_rebalance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The n smallest-id training reviews of every class, n the minority class size."""
-    labels = training_labels(_reviews(spark, tables_dir))
-    n = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_c")).agg(F.min("_c").alias("_n"))
-    ranked = labels.withColumn("_r", F.row_number().over(Window.partitionBy("label").orderBy(ID)))
-    j = ranked.withColumn("_k", F.lit(0)).join(F.broadcast(n.withColumn("_k", F.lit(0))), "_k")
-    return j.where(F.col("_r") <= F.col("_n")).select(ID, F.col("label").cast("int").alias("score"))
+    ranked = global_row_number(training_labels(_reviews(spark, tables_dir)), ["label", ID])
+    classes = ranked.groupBy("label").agg(F.min("rank").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    # One row per class, so the window is small.
+    classes = classes.select("label", "_first", F.min("_c").over(Window.partitionBy(F.lit(0))).alias("_n"))
+    return ranked.join(classes, "label").where(F.col("rank") < F.col("_first") + F.col("_n")).select(
+        ID, F.col("label").cast("int").alias("score"))
+
+
+def knn_classify_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every review's class by the votes of its k most similar other training reviews, weighted by similarity."""
+    r, _, _, weights = corpus(spark, tables_dir)
+    return learn.neighbor_votes(r.where(F.col("review").isNotNull()).select(ID), weights, training_labels(r), ID, k).select(
+        ID, F.col("predicted").cast("int").alias("predicted"))
+
+
+def text_overlap_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Pairs of reviews that share word n-grams, with the share of the first one's that the second holds too."""
+    return tx.shared_phrases(_reviews(spark, tables_dir), ID, "review", n).select(
+        F.col("a").alias("review_a"), F.col("b").alias("review_b"), "overlap")
 
 
 def readability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
