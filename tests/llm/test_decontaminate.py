@@ -44,3 +44,21 @@ def test_empty_tables(spark):
     bench = docs.withColumnRenamed("doc_id", "item_id")
     assert dc.benchmark_overlaps(docs, bench.limit(0)).count() == 0
     assert dc.benchmark_overlaps(docs.limit(0), bench).count() == 0
+
+
+def _overlaps(spark, pairs):
+    docs = spark.createDataFrame([(i, " ".join(d)) for i, (d, _) in enumerate(pairs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, (_, t) in enumerate(pairs)], "item_id long, text string")
+    return {r.doc_id: r.overlap for r in dc.benchmark_overlaps(docs, bench).collect() if r.doc_id == r.item_id}
+
+
+def test_added_words_do_not_hide_an_item(spark):
+    pairs = []
+    for n, (size, added) in enumerate([(59, 5), (600, 6), (15, 1)]):
+        item = [f"i{n}x{k}" for k in range(size)]
+        copy = list(item)
+        for k in range(added, 0, -1):
+            copy.insert(k * size // (added + 1), "added")
+        pairs.append((["before"] * 9 + copy + ["after"] * 9, item))
+    got = _overlaps(spark, pairs)
+    assert got.keys() == {0, 1, 2} and min(got.values()) > 0.9
