@@ -4,7 +4,8 @@ A seed is a hash of the words at fixed places in a short window; the places in
 between are ignored, so a passage is still found after some of its words were
 replaced. The seeds of all documents are joined with those of the benchmark.
 Around each hit the document and the benchmark text are laid side by side and
-their equal words counted; a document holds the item when enough of it agrees.
+their equal words counted; a document holds the item when enough of it agrees, or
+a long part of it.
 Everything runs as Spark SQL expressions.
 """
 
@@ -21,8 +22,8 @@ from heliomood.session import read_table
 # Places that count (1) and that are ignored (0). Texts shorter than a mask have no seeds.
 MASKS = ("11010011", "10110101", "11100101")
 SPAN = len(MASKS[0])
-# Share of an item's words that must agree.
-MIN_OVERLAP = 0.6
+# Share of an item's words that must agree, or words that must agree in one stretch of an item of any length.
+MIN_OVERLAP, PART_WORDS = 0.6, 30
 # Share of an item from which all equal words of one side-by-side placement count, wherever it is in the document.
 MIN_PART = 0.2
 # In smaller placements, equal words (1) count in stretches of five or more with at most two others (0) in a row.
@@ -76,12 +77,23 @@ def _placements(hits: DataFrame) -> DataFrame:
     return laid.select("_doc", "_item", "_size", "_shift", "_strong", F.array_compact(places).alias("_equal")).where(F.size("_equal") > 0)
 
 
+def _longest(places: Column) -> Column:
+    """Most words of a stretch of sorted places that skips at most two places in a row."""
+    def step(acc: Column, k: Column) -> Column:
+        run = F.when(k - acc["last"] <= 3, acc["run"] + 1).otherwise(1)
+        return F.struct(k.alias("last"), run.alias("run"), F.greatest(acc["best"], run).alias("best"))
+
+    start = F.struct(F.lit(-9).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+    return F.aggregate(places, start, step, lambda acc: acc["best"])
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                        min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """(id_col, item_col, overlap): documents that hold a benchmark item.
+    """(id_col, item_col, overlap): documents that hold a benchmark item or a long part of it.
 
     A document is reported when ``min_overlap`` of the item's words are there in
-    place; the overlap is the share found. Both tables have a column ``text``. Null texts and
+    place, or PART_WORDS of them in one stretch, however long the item is; the
+    overlap is the share found. Both tables have a column ``text``. Null texts and
     texts of fewer than SPAN words match nothing. A passage with words put in or
     left out is laid side by side in several ways, whose words are put together.
     """
@@ -104,8 +116,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     groups = found.select("*", F.explode(F.array_compact(F.array(*near, anywhere))).alias("_group"))
     equal = groups.groupBy("_doc", "_item", "_size", "_group").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("_equal")))).alias("_equal"))
-    shares = equal.select("_doc", "_item", (F.size("_equal") / F.col("_size")).alias("overlap"))
-    return shares.where(F.col("overlap") >= min_overlap).groupBy(
+    shares = equal.select("_doc", "_item", (F.size("_equal") / F.col("_size")).alias("overlap"), _longest(F.col("_equal")).alias("_part"))
+    return shares.where((F.col("overlap") >= min_overlap) | (F.col("_part") >= PART_WORDS)).groupBy(
         F.col("_doc").alias(id_col), F.col("_item").alias(item_col)).agg(F.max("overlap").alias("overlap"))
 
 

@@ -62,3 +62,10 @@ def test_added_words_do_not_hide_an_item(spark):
         pairs.append((["before"] * 9 + copy + ["after"] * 9, item))
     got = _overlaps(spark, pairs)
     assert got.keys() == {0, 1, 2} and min(got.values()) > 0.9
+
+
+def test_long_parts_of_long_items_are_found(spark):
+    items = [[f"i{n}x{k}" for k in range(size)] for n, size in enumerate([59, 1000, 1000])]
+    parts = [items[0][10:45], items[1][300:800], items[2][300:320]]
+    got = _overlaps(spark, [(["before"] * 9 + p + ["after"] * 9, t) for p, t in zip(parts, items)])
+    assert got == {0: 35 / 59, 1: 0.5}
