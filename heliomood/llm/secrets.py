@@ -29,7 +29,7 @@ RUN = r"[A-Za-z0-9+/_=-]{16,}"
 LOG_ODDS = math.log(1e6)
 CODES = 128
 SMOOTHING = 0.5
-# Most documents searched for labelled samples of random strings, and most whose words are ordinary samples.
+# Most documents whose known secrets are samples of random strings, and most whose words are ordinary samples.
 SECRET_DOCS, WORD_DOCS = 20_000, 2_000
 REDACTED = "[secret]"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -100,15 +100,17 @@ def fit(samples: DataFrame) -> list[float]:
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(label, value): values of known secrets as random strings, the other long words as ordinary identifiers.
 
-    Taken from a number of documents bounded by SECRET_DOCS and WORD_DOCS, chosen by a hash of their id.
+    All documents are searched for known secrets. SECRET_DOCS of those that have
+    one and WORD_DOCS of all are taken, chosen by a hash of their id.
     """
-    def some(n: int) -> DataFrame:
-        ids = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(n)
+    def some(of: DataFrame, n: int) -> DataFrame:
+        ids = of.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(n)
         return docs.join(ids, id_col, "left_semi").select(F.col(text_col).alias("text"))
 
-    secret = some(SECRET_DOCS).select(F.explode(known_secrets(F.col("text"))["value"]).alias("value"))
+    holders = docs.where(F.size(known_secrets(F.col(text_col))) > 0)
+    secret = some(holders, SECRET_DOCS).select(F.explode(known_secrets(F.col("text"))["value"]).alias("value"))
     plain = F.regexp_replace("text", "|".join(f"({p})" for p, _, _ in KINDS.values()), " ")
-    word = some(WORD_DOCS).select(F.explode(F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"))
+    word = some(docs, WORD_DOCS).select(F.explode(F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"))
     return secret.select(F.lit(1).alias("label"), "value").unionByName(word.select(F.lit(0).alias("label"), "value"))
 
 

@@ -67,3 +67,11 @@ def test_document_digest(spark, tmp_path):
         want = _base(texts[r.doc_id])
         assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
         assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(w.startswith(k) for w in want) for k in ("assign", "access", "hex"))
+
+
+def test_rare_secrets_give_samples(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "SECRET_DOCS", 3)
+    keys = {i: f"{i:03d}" + "ab12" * 7 for i in (100, 200)}
+    docs = spark.createDataFrame([(i, f"some ordinary words {keys.get(i, '')}") for i in range(400)], "doc_id long, text string")
+    samples = secrets.labelled_samples(docs).where("label = 1").collect()
+    assert {r.value for r in samples} == set(keys.values())
