@@ -27,40 +27,32 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from heliomood.llm import wordwise
 from heliomood.session import read_table, stored
 
 WINDOW = 4096
 END_ID = 2
 # Windows after which all deficits are settled.
 CYCLE = 256
-# Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 600_000
 REST = "\0rest"
 
 
 @cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path), {}
+def _encoder(path: str) -> wordwise.Remembered:
+    tokenizer = wordwise.opened(path)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return wordwise.Remembered(wordwise.safe_parts(special), wordwise.byte_level_encoder(tokenizer, lower=True), b"".join)
 
 
 def encoded(texts: list[str], tokenizer_path: str, end_id: int) -> list[bytes]:
     """Token ids of each text and the end id, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space, so that words between blanks or line
-    breaks can be encoded one by one; each distinct word is encoded once.
+    For tokenizers that drop case and white space, so that words between blanks
+    or line breaks can be encoded one by one.
     """
-    tokenizer, known = _tokenizer(tokenizer_path)
     words = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list(set().union(*words).difference(known))
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-        new = list(set().union(*words))
-    for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(e.ids, "<u4").tobytes()
-    end = np.array([end_id], "<u4").tobytes()
+    known, end = _encoder(tokenizer_path).known(words), wordwise.id_bytes([end_id])
     return [b"".join(map(known.__getitem__, w)) + end for w in words]
 
 
