@@ -28,6 +28,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -198,15 +199,15 @@ def _code(lengths: bytes) -> Code:
 def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
     """Write the documents (id, ids) in ascending order of id into files in ``folder``.
 
-    ids are little-endian unsigned 32-bit numbers. Null ids come first, rows
+    ids are little-endian unsigned 32-bit numbers, compressed by zstandard. Null ids come first, rows
     with equal ids stay apart. Returns (path, first, tokens) of the finished
     files, ``first`` being the number of ids in all files before it.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(0, np.int64)
+        seen, restored = np.zeros(0, np.int64), zstandard.ZstdDecompressor().decompress
         for b in batches:
-            for at in range(0, len(b), 4096):
-                found = np.bincount(np.frombuffer(b"".join(b["ids"].iloc[at:at + 4096]), "<u4"), minlength=len(seen))
+            for at in range(0, len(b), 512):
+                found = np.bincount(np.frombuffer(b"".join(map(restored, b["ids"].iloc[at:at + 512])), "<u4"), minlength=len(seen))
                 found[:len(seen)] += seen
                 seen = found
         used = np.flatnonzero(seen)
@@ -221,10 +222,11 @@ def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
     system.create_dir(name)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restored = zstandard.ZstdDecompressor().decompress
         part, written, file = TaskContext.get().partitionId(), [], _Writer(_code(lengths))
         for b in batches:
             for doc, ids in zip(b.column("id").to_pylist(), b.column("ids")):
-                file.add(doc, np.frombuffer(ids.as_buffer(), "<u4"))
+                file.add(doc, np.frombuffer(restored(ids.as_buffer()), "<u4"))
                 if file.total >= FILE_IDS:
                     written.append({"part": part, "number": len(written), "path": file.write(folder, kind), "tokens": file.total})
                     file = _Writer(_code(lengths))
@@ -284,12 +286,13 @@ def encoded(texts: list[str], tokenizer_path: str, end_id: int = END_ID) -> list
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
-    """(id, ids) of every document; null texts count as empty and consist of the end id alone."""
+    """(id, ids compressed by zstandard) of every document; null texts count as empty and consist of the end id alone."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressed = zstandard.ZstdCompressor(level=1).compress
         for b in batches:
             for at in range(0, len(b), 512):
                 some = b.slice(at, 512)
-                ids = encoded(some.column("text").to_pylist(), tokenizer_path, end_id)
+                ids = [*map(compressed, encoded(some.column("text").to_pylist(), tokenizer_path, end_id))]
                 yield pa.RecordBatch.from_pydict({"id": some.column("id"), "ids": pa.array(ids, pa.binary())})
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -300,6 +303,6 @@ def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to files below the checkpoint root and describe what is read back from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = stored(tokenized(read_table(spark, tables_dir, "documents"), path), "document_tokens", compression="zstd")
+    tokens = stored(tokenized(read_table(spark, tables_dir, "documents"), path), "document_tokens", compression="none")
     files = write_token_files(tokens, scratch_path(spark, "token_files"))
     return read_token_files(files).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

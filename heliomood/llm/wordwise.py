@@ -21,7 +21,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Signs that end words and never join with letters.
 SIGNS = ".,;:!?%$)"
 # Most words and most parts remembered by a Python worker.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 # White space after a blank: a tokenizer may join the two.
 _RUN, _SINGLE = re.compile(r" \s"), re.compile(r"(?<=\S) (?=\S)")
 _PART = re.compile(f" ?[{LETTERS}]+| ?[^{LETTERS}]+")
