@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from heliomood.functions import pvalues as pv
 from heliomood.functions.dates import post_time
+from heliomood.operators import spelling, tables
 from heliomood.operators import stats as st
-from heliomood.operators import tables
 from heliomood.operators import text as tx
 from heliomood.operators.ordered import global_row_number
 from heliomood.operators.sentiment import DUTCH, assessments, lexicon_load, score_texts
@@ -279,3 +279,12 @@ def mention_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entity_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons, places and organisations of the gazetteer that posts name."""
     return tx.entity_mentions(distinct_post_texts(_posts(spark, tables_dir)), read_table(spark, tables_dir, "gazetteer"), "id", "text")
+
+
+def spelling_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected spellings of all words of posts, from the frequencies of known words."""
+    tokens = tx.token_table(distinct_post_texts(_posts(spark, tables_dir)), "id", "text")
+    words = tokens.where(F.col("word").rlike(r"^\p{L}+$")).select(F.lower("word").alias("word")).distinct()
+    known = read_table(spark, tables_dir, "word_tags").groupBy(F.lower("word").alias("word")).agg(
+        F.sum(F.coalesce("freq", F.lit(0))).alias("count"))
+    return spelling.corrections(stored(words, "post_words"), stored(known, "known_words"))
