@@ -13,7 +13,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliomood.operators import learn
+from heliomood.operators import latent, learn
 from heliomood.operators import text as tx
 from heliomood.operators import vectors as vec
 from heliomood.operators.ordered import global_row_number
@@ -96,6 +96,18 @@ def nearest_neighbors_job(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return vec.cosine_neighbors(corpus(spark, tables_dir)[3], ID, k)
 
 
+def kmeans_reviews_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every review's cluster by cosine distance of tf-idf vectors."""
+    reviews, _, _, weights = corpus(spark, tables_dir)
+    return latent.kmeans(weights, reviews, ID, k)
+
+
+def lsa_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Latent semantic coordinates of every review."""
+    reviews, _, _, weights = corpus(spark, tables_dir)
+    return latent.latent_coordinates(stored(weights, "review_weights"), reviews, ID, k)
+
+
 # Query of the search job: three frequent words of the corpus' language.
 SEARCH_WORDS = ["fouvlak", "krulk", "soegroek"]
 
