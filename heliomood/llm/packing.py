@@ -143,6 +143,11 @@ def schedule(lengths: list[int], targets: list[float] | None = None, window: int
         total = int(left.sum())
         windows = min(cycle, total // window) or 1
         size = min(window, total)
+        wanted = (left > 0) & (shares > 0)
+        if targets is not None and wanted.any():
+            # A cycle no longer than every queue can keep up its share of each window.
+            enough = left[wanted] / (shares[wanted] / shares[wanted].sum() * size)
+            windows = max(1, min(windows, int(enough.min())))
         quota = _quotas(windows * size, shares, left)
         cycles = int(min(left[quota > 0] // quota[quota > 0]))
         sent = _cycle(quota, windows, size)
@@ -178,15 +183,16 @@ def pack(docs: DataFrame, tokenizer_path: str, targets: dict[str, float] | None
     the piece's ids as little-endian unsigned 32-bit numbers), doc_tokens,
     sequence_id, offset (in the sequence), source and ids (binary). Null texts
     count as empty and consist of the end id alone; null sources share a queue
-    with empty ones. Sources with less than one token in a window's worth share
-    one queue, so there are at most ``window`` + 1 queues. Sources missing from
+    with empty ones. Every source in ``targets`` has its own queue. Others with less than one token in a
+    window's worth share one, so there are at most ``window`` + 1 queues beside the targets'. Sources missing from
     ``targets`` are served once the others have run out.
     """
     tokens = stored(tokenized(docs, tokenizer_path, id_col, text_col, source_col, end_id), "token_ids",
                     compression="zstd")
     blocks = stored(tokens.groupBy("part", "source").agg(F.sum("tokens").alias("size")), "token_blocks")
     total = blocks.agg(F.sum("size")).first()[0] or 0
-    large = blocks.groupBy("source").agg(F.sum("size").alias("size")).where(F.col("size") * window >= total).collect()
+    large = blocks.groupBy("source").agg(F.sum("size").alias("size")).where(
+        (F.col("size") * window >= total) | F.col("source").isin(list(targets or []))).collect()
     sizes = {r.source: r["size"] for r in sorted(large)}
     names = [*sizes, REST]
     phases = schedule([*sizes.values(), total - sum(sizes.values())],

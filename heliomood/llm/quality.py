@@ -43,12 +43,11 @@ class QualityModel:
     good: bytes
     bad: bytes
     weights: list[float]
+    # What texts without anything to compress score.
+    empty: float = 0.5
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        """Per text: 1, the normalised difference d of the sizes with both dictionaries, the share r of its bytes without one, r^2 and d x r.
-
-        An empty text has only the constant.
-        """
+        """Per text: 1, the normalised difference d of the sizes with both dictionaries, the share r of its bytes without one, r^2 and d x r."""
         good, bad, alone = _compressor(self.good), _compressor(self.bad), _compressor(b"")
         out = np.zeros((len(texts), FEATURES))
         out[:, 0] = 1
@@ -64,7 +63,8 @@ class QualityModel:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability of good quality of each text."""
-        return 1 / (1 + np.exp(-self.features(texts) @ np.array(self.weights)))
+        found = 1 / (1 + np.exp(-self.features(texts) @ np.array(self.weights)))
+        return np.where([not (t or "").strip(" ") for t in texts], self.empty, found)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -107,14 +107,19 @@ def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS
 
     Uses at most ``docs_per_class`` documents of each class, chosen by a hash
     of their id; classes weigh as often as the tables hold them. Only ids are
-    shuffled to choose them. Rows with null labels or blank texts don't count.
+    shuffled to choose them. Rows with null labels don't count. Blank texts, null
+    ones included, score the share of good ones among the labelled blank texts,
+    or among all labelled texts if none of them is blank.
     Without one of the classes every text scores the share of the other.
     """
-    rows = docs.where("trim(text) != ''").select("id").join(labels.where("label in (0, 1)").select("id", "label"), "id")
+    known = labels.where("label in (0, 1)").select("id", "label")
+    blank = docs.where("coalesce(trim(text), '') = ''").select("id").join(known, "id").agg(
+        F.coalesce(F.sum("label"), F.lit(0)).alias("good"), F.count(F.lit(1)).alias("n")).first()
+    rows = docs.where("trim(text) != ''").select("id").join(known, "id")
     rows = rows.withColumn("place", F.xxhash64("id"))
     share = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    good, bad = (rows.where(F.col("label") == label).orderBy("place", "id").limit(docs_per_class) for label in (1, 0))
-    chosen = docs.select("id", "text").join(F.broadcast(good.unionByName(bad)), "id").collect()
+    best, worst = (rows.where(F.col("label") == label).orderBy("place", "id").limit(docs_per_class) for label in (1, 0))
+    chosen = docs.select("id", "text").join(F.broadcast(best.unionByName(worst)), "id").collect()
     texts = {label: [r.text for r in sorted(chosen, key=lambda r: (r.place, r.id)) if r.label == label] for label in (1, 0)}
     found = []
     model = QualityModel(*(_dictionary(texts[label][::2]) for label in (1, 0)), [0.0] * FEATURES)
@@ -126,8 +131,10 @@ def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS
         weight = weight / weight.sum() * len(weight)
         model.weights = _logistic(x, y, weight).tolist()
     elif share:
-        known = (share.get(1, 0) + 0.5) / (sum(share.values()) + 1)
-        model.weights = [float(np.log(known / (1 - known)))] + [0.0] * (FEATURES - 1)
+        good = (share.get(1, 0) + 0.5) / (sum(share.values()) + 1)
+        model.weights = [float(np.log(good / (1 - good)))] + [0.0] * (FEATURES - 1)
+    good, count = (blank.good, blank.n) if blank.n else (share.get(1, 0), sum(share.values()))
+    model.empty = (good + 0.5) / (count + 1)
     return model
 
 

@@ -105,7 +105,7 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     def some(of: DataFrame, n: int) -> DataFrame:
         ids = of.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(n)
-        return docs.join(ids, id_col, "left_semi").select(F.col(text_col).alias("text"))
+        return docs.join(F.broadcast(ids), id_col, "left_semi").select(F.col(text_col).alias("text"))
 
     holders = docs.where(F.size(known_secrets(F.col(text_col))) > 0)
     secret = some(holders, SECRET_DOCS).select(F.explode(known_secrets(F.col("text"))["value"]).alias("value"))
@@ -121,31 +121,39 @@ def _log_ratio(value: Column, table: Column) -> Column:
                        lambda acc, i: acc + F.get(table, code(i) * CODES + code(i + 1)))
 
 
-def scan(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:
-    """``docs`` with the column ``spans``: every secret as (start, kind, end, value), by start and then kind.
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = "_" + name
+    return name
+
+
+def scan(docs: DataFrame, ratios: list[float], text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """``docs`` with the column ``spans_col``: every secret as (start, kind, end, value), by start and then kind.
 
     kind counts the entries of KINDS; the number after them marks runs found by
     the Markov models, reported where no pattern matched. A null text has no spans.
     """
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known = docs.withColumn("_known", known_secrets(text))
+    known_col = unused(docs, "_known")
+    known = docs.withColumn(known_col, known_secrets(text))
     runs = F.filter(_matches(text, RUN, len(KINDS)), lambda s: _log_ratio(s["value"], table) >= LOG_ODDS)
-    new = F.filter(runs, lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return known.withColumn("spans", F.array_sort(F.concat("_known", new))).drop("_known")
+    new = F.filter(runs, lambda r: ~F.exists(known_col, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    return known.withColumn(spans_col, F.array_sort(F.concat(known_col, new))).drop(known_col)
 
 
-def redacted(scanned: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of :func:`scan` with every secret replaced by a mark, without the column ``spans``."""
+def redacted(scanned: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """The rows of :func:`scan` with every secret replaced by a mark, without the column ``spans_col``."""
     text = F.col(text_col)
     cut = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        spans_col, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
             F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(
                 F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(REDACTED)))).otherwise(acc["parts"]).alias("parts")),
         lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return scanned.withColumn(text_col, F.when(F.size("spans") > 0, cut).otherwise(text)).drop("spans")
+    return scanned.withColumn(text_col, F.when(F.size(spans_col) > 0, cut).otherwise(text)).drop(spans_col)
 
 
 def _listed(spans: Column) -> Column:

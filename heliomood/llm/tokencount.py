@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -31,17 +32,31 @@ from heliomood.session import read_table
 RULES = ("first", "last", "most", "split")
 # How the byte-pair vocabularies split text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space so long that matching it with PATTERN would overflow the stack.
+LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
 
 @cache
-def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file, and each token's length in bytes."""
+def _encoding(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file, the same one for texts that are not split, and each token's length in bytes."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    split, whole = (tiktoken.Encoding(os.path.basename(path), pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PATTERN, "(?s).+"))
+    return split, whole, sizes
+
+
+def token_ids(text: str, ranks_path: str) -> np.ndarray:
+    """Ids of a text. PATTERN keeps a run of white space together, but for its last character if text follows; long runs are encoded so without it."""
+    split, whole, _ = _encoding(ranks_path)
+    found, at = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [split.encode_to_numpy(text[at:run.start()], disallowed_special=()), whole.encode_to_numpy(text[run.start():end], disallowed_special=())]
+        at = end
+    return np.concatenate([*found, split.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 def line_starts(data: np.ndarray) -> np.ndarray:
@@ -88,13 +103,13 @@ def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, sizes = _encoding(ranks_path)
+        sizes = _encoding(ranks_path)[-1]
         for b in batches:
             for first in range(0, len(b), 512):
                 found = []
                 for doc, text in b.iloc[first:first + 512].itertuples(index=False):
                     data = np.frombuffer((text or "").encode(), np.uint8)
-                    ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())]) if text else np.empty(0, np.int64)
+                    ends = np.cumsum(sizes[token_ids(text, ranks_path)]) if text else np.empty(0, np.int64)
                     starts = sections(data)
                     chars = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
                     places = chars[np.append(starts, len(data))]

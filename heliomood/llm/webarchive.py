@@ -53,7 +53,7 @@ def _located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None,
+def _record(page_id: str, url: str | None, payload: bytes, digest: str, size: int, refers_to: str | None,
             date: str) -> bytes:
     """One WARC record as a gzip member."""
     fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Date": date,
@@ -72,7 +72,7 @@ def _record(page_id: int, url: str | None, payload: bytes, digest: str, size: in
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 1, mtime=0)
 
 
-def _package(folder: str, records: list[bytes], ids: list[int]) -> dict:
+def _package(folder: str, records: list[bytes], ids: list[str]) -> dict:
     """Write one package under a name of its own, so that a repeated task never touches a finished one."""
     offset, lines = 0, []
     for page_id, record in zip(ids, records):
@@ -96,7 +96,9 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write a WARC record per page into packages in ``folder``; returns (path, records) of the finished packages.
 
     Of pages with equal content of at least ``min_bytes`` bytes the one with
-    the largest id keeps it. Null content counts as empty. Packages that a lost
+    the largest id keeps it. Null content counts as empty. A page with a null id
+    gets a record too, which names no page. Ids should be unique: rows that
+    repeat the largest id all keep the content. Packages that a lost
     task left unfinished are not in the returned table.
     """
     p = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
@@ -104,9 +106,10 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     p = p.withColumn("sha1", F.sha1("payload"))
     copies = stored(p.where(F.length("payload") >= min_bytes).groupBy("sha1").agg(
         F.max("id").alias("keeper"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "page_copies")
-    refers = F.when(F.col("keeper") != F.col("id"), F.col("keeper"))
+    refers = F.when(~F.col("keeper").eqNullSafe(F.col("id")), F.col("keeper"))
     p = p.join(copies, "sha1", "left").select(
-        "id", "url", "sha1", F.length("payload").cast("long").alias("size"), refers.alias("refers_to"),
+        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "sha1", F.length("payload").cast("long").alias("size"),
+        refers.cast("string").alias("refers_to"),
         F.when(refers.isNull(), F.col("payload")).alias("payload"))
     system, name = _located(folder)
     system.create_dir(name)
@@ -115,7 +118,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         records, ids, size = [], [], 0
         for b in batches:
             for r in b.itertuples(index=False):
-                keeper = None if pd.isna(r.refers_to) else int(r.refers_to)
+                keeper = r.refers_to or None
                 digest = base64.b32encode(bytes.fromhex(r.sha1)).decode()
                 records.append(_record(r.id, r.url, r.payload or b"", digest, r.size, keeper, date))
                 ids.append(r.id)
@@ -196,7 +199,11 @@ def _parsed(record: bytes) -> dict:
     head, _, rest = gzip.decompress(record).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
-    number = lambda urn: int(urn.strip("<>").removeprefix(RECORD_URN)) if urn else None
+
+    def number(urn: str | None) -> int | None:
+        page = (urn or "").strip("<>").removeprefix(RECORD_URN)
+        return int(page) if page else None
+
     revisit = fields["WARC-Type"] == "revisit"
     payload = None if revisit else block.partition(b"\r\n\r\n")[2]
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
@@ -224,7 +231,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     rows.append(_parsed(data[pos:pos + n]))
                     pos += n
                 out = pd.DataFrame(rows)
-                out["refers_to"] = out["refers_to"].astype("Int64")
+                for name in ("page_id", "refers_to"):
+                    out[name] = pd.array([r[name] for r in rows], "Int64")
                 yield out
 
     ranges = record_ranges(packages)

@@ -71,3 +71,9 @@ def test_pack_restores_every_document(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.pack(docs, PATH).count() == 0
+
+
+def test_small_sources_keep_their_targets(spark):
+    docs = spark.createDataFrame([(i, "word " * 99, "large") for i in range(50)] + [(99, "word " * 9, "small")], "doc_id long, text string, source string")
+    got = packing.pack(docs, PATH, targets={"large": 0.5, "small": 0.5}, window=20).collect()
+    assert {r.sequence_id for r in got if r.source == "small"} == {0}

@@ -35,3 +35,23 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = sum(len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in docs.collect())
     assert corpus_pipeline.run(spark, root).agg({"length": "sum"}).first()[0] == want
+
+
+def test_odd_rows_and_clashing_names(spark, tmp_path):
+    columns = "doc_id long, text string, lang string, source string, n_chars long, _quality string, spans string, _known string, _spans string"
+    # Made-up documents, two of them with a made-up credential.
+    rows = [(i, t, None, None, None, "q", "s", "k", "p") for i, t in enumerate(
+        [None, "", "", "plain words in a row", "plain words in a row", f"key AKIA{'Q7' * 8}", "one", " \n", "two words"])]
+    root = f"file://{tmp_path}"
+    spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    for some in (rows, []):
+        docs = spark.createDataFrame(some, columns)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            after = stage(spark, docs, root)
+            assert after.columns == docs.columns
+            docs = corpus_pipeline.stored(after, name)
+        left = {r.doc_id: r for r in docs.collect()}
+        assert set(left) == ({0, 3, 5, 6, 8} if some else set())
+        assert all((r._quality, r.spans, r._known, r._spans) == ("q", "s", "k", "p") for r in left.values())
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, root).select("doc_id").distinct().count() == len(left)

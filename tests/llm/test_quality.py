@@ -25,3 +25,12 @@ def test_one_class_or_no_labels(spark):
     assert quality.scored(docs, quality.fit(docs, docs)).where("score > 0.9").count() == 9
     assert quality.scored(docs, quality.fit(docs, docs.limit(0))).where("score = 0.5").count() == 9
     assert quality.scored(docs.limit(0), quality.fit(docs, docs)).count() == 0
+
+
+def test_blank_texts_score_as_the_labelled_blank_ones(spark):
+    rows = [(i, f"some good text {i}", 1) for i in range(20)] + [(100 + i, f"$$$ bad {i}", 0) for i in range(20)]
+    blank = [(200 + i, ["", None, "  "][i % 3], int(i == 0)) for i in range(9)]
+    docs = spark.createDataFrame(rows + blank, "id long, text string, label int")
+    score = lambda fitted: {round(r.score, 6) for r in quality.scored(docs.where("id >= 200"), quality.fit(fitted, fitted)).collect()}
+    assert score(docs) == {0.15}
+    assert score(docs.where("id < 200 and id != 119")) == {round(20.5 / 40, 6)}

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -50,3 +51,14 @@ def test_unknown_rule_and_no_documents(spark):
     assert tokencount.count_tokens(docs, path).count() == 0
     with pytest.raises(ValueError):
         tokencount.count_tokens(docs, path, rule="none")
+
+
+def test_long_white_space_has_the_same_tokens(monkeypatch):
+    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    encoding = tokencount._encoding(path)[0]
+    rnd = random.Random(9)
+    texts = ["".join(rnd.choice(["a", " ", "  ", "\n\n\n", "\t", "\x1c", "b c", "   "]) for _ in range(12)) for _ in range(500)]
+    assert len(tokencount.token_ids("a" + " " * 1_200_000 + "b", path)) > 1000
+    monkeypatch.setattr(tokencount, "LONG_RUN", re.compile(r"[^\S\x1c-\x1f]{3,}"))
+    for t in texts:
+        assert tokencount.token_ids(t, path).tolist() == encoding.encode_ordinary(t)

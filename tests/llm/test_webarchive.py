@@ -59,3 +59,10 @@ def test_members_of_zip64_files(monkeypatch):
     assert {n: data[o:o + k] for n, (o, k) in found.items()} == {n: n.encode() * 100 for n in ("a", "folder/b", "é")}
     with pytest.raises(ValueError):
         wa.members(pa.BufferReader(b"no archive"))
+
+
+def test_pages_without_id(spark):
+    pages = spark.createDataFrame([(None, "u", "same"), (2 ** 60 + 1, "u", "same"), (None, "u", "alone")], "page_id long, url string, html string")
+    got = wa.read_packages(wa.write_packages(pages, scratch_path(spark, "archive"))).collect()
+    assert {(r.page_id, r.record_type, r.refers_to) for r in got} == {
+        (None, "revisit", 2 ** 60 + 1), (2 ** 60 + 1, "response", None), (None, "response", None)}
