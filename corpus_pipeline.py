@@ -8,7 +8,10 @@ Every stage takes the documents that the stage before it kept:
 4. ``secrets`` replaces credentials in the texts by a mark,
 5. ``packing`` cuts the token ids of all texts into sequences for training.
 
-All but the last return the columns of the documents. A stage writes nothing
+All but the last return the columns of the documents, whatever their names.
+Null and empty texts score alike in the first stage, are copies of each other in
+the second, hold nothing to find in the next two and consist of an end token in
+the last. Repeated rows are copies as well: rows that share the id that is kept all stay. A stage writes nothing
 but intermediate tables below the session's checkpoint folder.
 """
 
@@ -26,7 +29,8 @@ from heliomood.session import read_table, stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score as good quality; the classifier learns from the labelled ones among them."""
     model = quality.fit_documents(docs, read_table(spark, tables_dir, "labels"))
-    return quality.scored(docs, model, score_col="_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
+    score = secrets.unused(docs, "_quality")
+    return quality.scored(docs, model, score_col=score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +47,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of every credential."""
-    scanned = secrets.scan(docs, secrets.fit(secrets.labelled_samples(docs)))
-    return secrets.redacted(scanned).withColumn("n_chars", F.length("text").cast("long"))
+    spans = secrets.unused(docs, "_spans")
+    scanned = secrets.scan(docs, secrets.fit(secrets.labelled_samples(docs)), spans_col=spans)
+    return secrets.redacted(scanned, spans_col=spans).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
