@@ -60,7 +60,7 @@ def parse_readings(lines: DataFrame) -> DataFrame:
                  | (lat_raw.isNotNull() & lat.isNull()) | (rad_raw.isNotNull() & rad.isNull()))
     return lines.select(
         "file_name", F.col("line_no").cast("long").alias("line_no"), time.alias("time"),
-        _field(line, "station").alias("station"), lat.alias("latitude"), rad.alias("radiation"),
+        _field(line, "code").alias("code"), _field(line, "station").alias("station"), lat.alias("latitude"), rad.alias("radiation"),
         malformed.alias("malformed"), "line",
     )
 
