@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heliomood.functions import pvalues as pv
 from heliomood.functions.dates import post_time
-from heliomood.operators import spelling, tables
+from heliomood.operators import spelling, tables, tagging
 from heliomood.operators import stats as st
 from heliomood.operators import text as tx
 from heliomood.operators.ordered import global_row_number
@@ -288,3 +288,22 @@ def spelling_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = read_table(spark, tables_dir, "word_tags").groupBy(F.lower("word").alias("word")).agg(
         F.sum(F.coalesce("freq", F.lit(0))).alias("count"))
     return spelling.corrections(stored(words, "post_words"), stored(known, "known_words"))
+
+
+def pos_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The part of speech of every post token, from the tag lexicon or the token's form."""
+    return tagging.tagged(token_table_job(spark, tables_dir), read_table(spark, tables_dir, "word_tags")).drop("tags")
+
+
+def context_retag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tags of post tokens after words with several parts of speech were settled by their neighbours."""
+    lexicon = read_table(spark, tables_dir, "word_tags")
+    lines = stored(tagging.sentences(tagging.tagged(token_table_job(spark, tables_dir), lexicon)), "tagged_sentences")
+    return tagging.retagged(lines, tagging.context_rules(lines, tagging.word_tags(lexicon)))
+
+
+def sequence_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Described things in posts: adjectives with their adverbs, followed by nouns or names."""
+    tag = F.col("tag")
+    return tagging.sequences(context_retag_job(spark, tables_dir), [
+        tagging.Step(tag == "RB", 0, None), tagging.Step(tag == "JJ", 1, None), tagging.Step(tag.startswith("NN"), 1, None)])
