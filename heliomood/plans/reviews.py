@@ -18,6 +18,7 @@ from heliomood.operators import text as tx
 from heliomood.operators import vectors as vec
 from heliomood.operators.ordered import global_row_number
 from heliomood.session import read_table, scratch_path, stored
+from heliomood.sources.typed_csv import read_typed_csv, write_typed_csv
 
 ID = "review_id"
 
@@ -180,6 +181,23 @@ def naive_bayes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.predict_max(scores, ID).select(ID, F.col("predicted").cast("int").alias("predicted"))
 
 
+def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of naive Bayes after its tables and the document frequencies were saved and loaded in a new session."""
+    r, labels, counts, tcounts = _training(spark, tables_dir)
+    path = scratch_path(spark, "review_model")
+    docs = r.where(F.col("review").isNotNull()).agg(F.count(F.lit(1)).alias("n"))
+    classes, terms = learn.naive_bayes_model(tcounts, labels, ID)
+    for name, table in {"classes": classes, "terms": terms, "document_frequency": vec.document_frequency(counts, docs, ID)}.items():
+        table.write.parquet(f"{path}/{name}")
+    fresh = spark.newSession()
+    classes, terms, known = (fresh.read.parquet(f"{path}/{name}") for name in ("classes", "terms", "document_frequency"))
+    reviews = _reviews(fresh, tables_dir)
+    found = vec.term_counts(reviews, ID, "review").join(known.select("term"), "term", "left_semi")
+    scores = learn.naive_bayes_applied(classes, terms, found, ID, ids=reviews.where(F.col("review").isNotNull()).select(ID))
+    learn.predict_max(scores, ID).select(ID, F.col("predicted").cast("int").alias("predicted")).write.parquet(f"{path}/predictions")
+    return spark.read.parquet(f"{path}/predictions")
+
+
 def binary_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and rates of naive Bayes predictions on the training reviews."""
     scores, labels = _nb_scores(spark, tables_dir)
@@ -302,18 +320,22 @@ def _features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return every, every.join(labels, ID)
 
 
-def logistic_classify_job(spark: SparkSession, tables_dir: str, penalty: float = 0.1) -> DataFrame:
-    """Class and probability of +1 of every review by logistic regression on tf-idf."""
-    every, training = _features(spark, tables_dir)
+def logistic_predictions(training: DataFrame, every: DataFrame, penalty: float = 0.1) -> DataFrame:
+    """(review_id, predicted, probability): logistic regression of ``target`` on ``features``, applied to ``every``."""
     model = LogisticRegression(featuresCol="features", labelCol="target", maxIter=100, standardization=False,
                                regParam=penalty / max(training.count(), 1)).fit(training)
     p = F.get(vector_to_array("probability"), F.lit(1))
     return model.transform(every).select(ID, F.when(p >= 0.5, 1).otherwise(-1).alias("predicted"), p.alias("probability"))
 
 
-def svm_classify_job(spark: SparkSession, tables_dir: str, cost: float = 1.0) -> DataFrame:
-    """Class and margin of every review by a linear support-vector machine on tf-idf."""
+def logistic_classify_job(spark: SparkSession, tables_dir: str, penalty: float = 0.1) -> DataFrame:
+    """Class and probability of +1 of every review by logistic regression on tf-idf."""
     every, training = _features(spark, tables_dir)
+    return logistic_predictions(training, every, penalty)
+
+
+def svm_predictions(training: DataFrame, every: DataFrame, cost: float = 1.0) -> DataFrame:
+    """(review_id, predicted, margin): a linear support-vector machine for ``target`` on ``features``, applied to ``every``."""
     # The library weighs the penalty against the mean loss, the cost weighs the summed loss.
     model = LinearSVC(featuresCol="features", labelCol="target", maxIter=100, standardization=False,
                       regParam=1 / (cost * max(training.count(), 1))).fit(training)
@@ -321,6 +343,12 @@ def svm_classify_job(spark: SparkSession, tables_dir: str, cost: float = 1.0) ->
     return model.transform(every).select(ID, F.when(margin >= 0, 1).otherwise(-1).alias("predicted"), margin.alias("margin"))
 
 
+def svm_classify_job(spark: SparkSession, tables_dir: str, cost: float = 1.0) -> DataFrame:
+    """Class and margin of every review by a linear support-vector machine on tf-idf."""
+    every, training = _features(spark, tables_dir)
+    return svm_predictions(training, every, cost)
+
+
 def class_rebalance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The n smallest-id training reviews of every class, n the minority class size."""
     ranked = global_row_number(training_labels(_reviews(spark, tables_dir)), ["label", ID])
@@ -382,3 +410,18 @@ def lexical_diversity_job(spark: SparkSession, tables_dir: str, n: int = 100) ->
     ttr = F.when(F.col("words") >= n, F.col("_c") / (F.lit(n) * (F.col("words") - n + 1))).otherwise(
         F.col("_d") / F.col("words"))
     return agg.select(ID, F.col("words").cast("long").alias("words"), ttr.alias("ttr"))
+
+
+def perceptron_classify_job(spark: SparkSession, tables_dir: str, passes: int = 1) -> DataFrame:
+    """Every review's class by an averaged perceptron on the terms it has."""
+    r, labels, counts, tcounts = _training(spark, tables_dir)
+    weights = learn.perceptron_weights(tcounts, labels, ID, passes)
+    return learn.perceptron_predictions(counts, r.where(F.col("review").isNotNull()), weights, ID).select(
+        ID, F.col("predicted").cast("int").alias("predicted"))
+
+
+def typed_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviews after they were written as CSV files with typed headers and read back."""
+    path = scratch_path(spark, "typed_reviews")
+    write_typed_csv(_reviews(spark, tables_dir).select(ID, "score", "review", "lang"), path)
+    return read_typed_csv(spark, path).withColumn("score", F.col("score").cast("int"))
