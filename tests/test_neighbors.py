@@ -25,7 +25,7 @@ def _expected(docs: dict, among: set, k: int) -> dict:
     return {i: found for i in docs if (found := best(i))}
 
 
-@pytest.mark.parametrize("among", [None])
+@pytest.mark.parametrize("among", [None, 3])
 def test_neighbours_across_blocks(spark, monkeypatch, among):
     monkeypatch.setattr(vectors, "BLOCK_DOCS", 50)
     docs = _vectors(160)
