@@ -1,4 +1,6 @@
 from heliomood.functions.tokenize import sentence_tokens, split_chunk, tokens
+from heliomood.operators.text import sentence_tokens_col
+from heliomood.functions.tokenize import sentence_tokens, split_chunk, tokens
 
 
 def test_edges_are_cut_and_specials_kept():
@@ -18,3 +20,9 @@ def test_sentences():
                    (5, "!"), (6, "Nog"), (6, "een")]
     assert sentence_tokens(None) == []
     assert tokens("a  b\tc\n") == ["a", "b", "c"]
+
+
+def test_token_column_keeps_null_and_empty_texts_apart(spark):
+    texts = spark.createDataFrame([(1, "Hi. You"), (2, None), (3, ""), (4, "x")], "id long, text string").coalesce(1)
+    found = {r.id: r.t and [tuple(w) for w in r.t] for r in texts.select("id", sentence_tokens_col("text").alias("t")).collect()}
+    assert found == {1: [(0, "Hi"), (0, "."), (1, "You")], 2: None, 3: [], 4: [(0, "x")]}
