@@ -26,6 +26,13 @@ def test_shared_phrases(spark):
     assert found == {(1, 2): 0.5, (2, 1): 0.2, (1, 3): 0.5, (3, 1): 1.0}
 
 
+def test_shared_phrases_are_not_sent_through_the_driver(spark, capsys):
+    texts = spark.createDataFrame([(1, "a b c d"), (2, "a b c")], "id long, text string")
+    text.shared_phrases(texts, "id", "text", 3).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_neighbour_votes(spark):
     weights = spark.createDataFrame([(1, "x", 1.0), (2, "x", 1.0), (3, "x", 1.0), (3, "y", 1.0), (4, "y", 2.0), (5, "z", 1.0)],
                                     "id long, term string, tfidf double")
