@@ -1,6 +1,5 @@
 from heliomood.functions.tokenize import sentence_tokens, split_chunk, tokens
 from heliomood.operators.text import sentence_tokens_col
-from heliomood.functions.tokenize import sentence_tokens, split_chunk, tokens
 
 
 def test_edges_are_cut_and_specials_kept():
