@@ -128,7 +128,9 @@ def _backward(w: Weights, words: np.ndarray, fresh: np.ndarray, before: np.ndarr
         to_state = np.concatenate([to_update, to_reset, to_fill * reset], 1)
         grads["state"] += before[t].T @ to_state
         carried = (carried * update + to_state @ w["state"].T + outer[t]) * ~fresh[t][:, None]
-    np.add.at(grads["word_in"], words.ravel(), np.concatenate(to_words[::-1]).reshape(-1, 3 * h))
+    order = np.argsort(words, axis=None, kind="stable")
+    used, first = np.unique(words.ravel()[order], return_index=True)
+    grads["word_in"][used] += np.add.reduceat(np.concatenate(to_words[::-1])[order], first)
 
 
 def _windows(words: np.ndarray, owner: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -9,9 +9,9 @@ joined with the table. The network knows the most frequent words of all. Any
 other word counts there as one "rare" word, times the word's frequency among
 the rare ones, so that both models share out probability over the same words.
 
-The network learns from a fixed share of the training documents, dealt to
-shards that grow in number with the corpus. Every shard trains from the same
-weights; the mean of the results starts the next round.
+The network learns from every training document once. Each round deals its part
+of them to shards that grow in number with the corpus. Every shard trains from the
+same weights; the mean of the results starts the next round.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ from heliomood.session import read_table, stored
 END = "\n"
 # Words known to the network (with the one for all rare words), and most words sent to every task.
 NETWORK_WORDS, TABLE_WORDS = 4096, 1 << 18
-# The network trains on one in SHARE documents, in ROUNDS parts, each in shards of about SHARD_WORDS words.
-SHARE, ROUNDS, SHARD_WORDS = 12, 3, 400_000
+# The network trains in ROUNDS parts, each in shards of about SHARD_WORDS words.
+ROUNDS, SHARD_WORDS = 3, 2_000_000
+# Most lanes of a shard, and the words of a lane, which give small shards too enough steps to learn.
+MOST_LANES, LANE_WORDS = 128, 16_000
 # Different words counted in a task before they are passed on, documents scored side by side, weights averaged at a time.
 COUNTED_WORDS, DOCS_AT_A_TIME, PIECE = 300_000, 2048, 16_384
 RARE = 0
@@ -131,30 +133,31 @@ def _mean_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_network(docs: DataFrame, sent: Broadcast, id_col: str) -> gated.Weights:
-    """Train the network on the share of ``docs`` that a hash of their id picks."""
+    """Train the network on all ``docs``; a hash of their id picks each one's round."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = _table(sent)
         for b in batches:
             ids = [table.network[table.numbers(t)[0]] for t in b["text"]]
             yield pd.DataFrame({"part": b["part"], "words": [len(i) for i in ids], "ids": [i.tobytes() for i in ids]})
 
-    part = F.pmod(F.xxhash64(id_col), F.lit(SHARE * ROUNDS))
-    chosen = stored(docs.select(part.alias("part"), "text").where(F.col("part") < ROUNDS).mapInPandas(
-        encode, "part long, words long, ids binary"), "network_texts")
+    part = F.pmod(F.xxhash64(id_col), F.lit(ROUNDS))
+    encoded = stored(docs.select(part.alias("part"), "text").mapInPandas(
+        encode, "part long, words long, ids binary"), "network_texts", compression="zstd")
     w = gated.initial(WordTable(*sent.value[1:]).frequencies)
-    sizes = {r.part: r.words for r in chosen.groupBy("part").agg(F.sum("words").alias("words")).collect()}
+    sizes = {r.part: r.words for r in encoded.groupBy("part").agg(F.sum("words").alias("words")).collect()}
 
     def trained(start: gated.Weights):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts = [np.frombuffer(i, np.int32) for b in batches for i in b["ids"]]
             if texts:
-                flat = _flat(gated.train(start, texts))
+                count = min(MOST_LANES, max(1, sum(map(len, texts)) // LANE_WORDS))
+                flat = _flat(gated.train(start, texts, count))
                 parts = [flat[i:i + PIECE].tobytes() for i in range(0, len(flat), PIECE)]
                 yield pd.DataFrame({"piece": range(len(parts)), "words": sum(map(len, texts)), "part": parts})
         return run
 
     for number, words in sorted(sizes.items()):
-        shards = chosen.where(F.col("part") == number).select("ids").repartition(math.ceil(words / SHARD_WORDS))
+        shards = encoded.where(F.col("part") == number).select("ids").repartition(math.ceil(words / SHARD_WORDS))
         found = shards.mapInPandas(trained(w), "piece int, words long, part binary").repartition("piece").mapInPandas(
             _mean_weights, "piece int, part binary").collect()
         w = _shaped(np.concatenate([np.frombuffer(r.part, np.float32) for r in sorted(found)]), w)

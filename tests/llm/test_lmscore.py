@@ -13,7 +13,6 @@ def test_word_model_against_brute_force_and_network_beats_it(spark, monkeypatch)
     texts += [None, "", "Only NEW words\there\x0bx\x1cy", "x1 " * 3000]
     monkeypatch.setattr(lmscore, "TABLE_WORDS", 520)
     monkeypatch.setattr(lmscore, "NETWORK_WORDS", 448)
-    monkeypatch.setattr(lmscore, "SHARE", 1)
     monkeypatch.setattr(lmscore, "SHARD_WORDS", 30_000)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int")
     training = docs.where("doc_id % 7 != 2")
@@ -35,3 +34,10 @@ def test_without_training_texts(spark):
     got = {r.doc_id: r for r in lmscore.log_likelihoods(docs, docs.limit(0)).collect()}
     assert got[1].n_tokens == 3 and got[1].n_known == 0 and got[1].base_score == 0 and math.isfinite(got[1].score)
     assert lmscore.log_likelihoods(docs.limit(0), docs).count() == 0
+
+
+def test_network_learns_from_every_training_text(spark):
+    for doc in (1, 2):
+        docs = spark.createDataFrame([(doc, "a b c d " * 200), (100, "a b c d " * 50)], "doc_id long, text string")
+        r = lmscore.log_likelihoods(docs, docs.where(f"doc_id = {doc}")).where("doc_id = 100").first()
+        assert r.score > r.base_score + 1
