@@ -8,9 +8,12 @@ tables have the columns (id, sent, pos, word).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,29 @@ def sentences(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("id", "sent").agg(F.array_sort(F.collect_list(F.struct("pos", "word", "tag", "tags"))).alias("tokens"))
 
 
+def _flat(tokens: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The number of the list that each entry is in, and the entries of all lists one after another."""
+    return pc.list_parent_indices(tokens).to_numpy(), pc.list_flatten(tokens)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(tag, offset, neighbour, n): tags around the tokens with a single part of speech; offset 0 counts the tokens themselves."""
+    for batch in batches:
+        line, tags = _flat(batch["tag"])
+        single = pc.equal(pc.list_value_length(_flat(batch["tags"])[1]), 1).to_numpy(zero_copy_only=False)
+        coded = tags.dictionary_encode("encode")
+        code, names = coded.indices.to_numpy(), coded.dictionary
+        for offset in range(-REACH, REACH + 1):
+            at = np.flatnonzero(single)
+            at = at[(at + offset >= 0) & (at + offset < len(line))]
+            at = at[line[at] == line[at + offset]]
+            pairs, n = np.unique(code[at].astype("int64") * len(names) + code[at + offset], return_counts=True)
+            if len(n):
+                tag, neighbour = (names.take(pa.array(part)) for part in np.divmod(pairs, len(names)))
+                yield pa.RecordBatch.from_arrays([tag, pa.array(np.full(len(n), offset, "int32")), neighbour, pa.array(n.astype("int64"))],
+                                                 ["tag", "offset", "neighbour", "n"])
+
+
 def context_rules(lines: DataFrame, words: DataFrame, least: int = 20, times: float = 2.0) -> DataFrame:
     """(rank, old, new, offset, neighbour): retag ``old`` as ``new`` where the token at ``offset`` has the tag ``neighbour``.
 
@@ -74,13 +100,8 @@ def context_rules(lines: DataFrame, words: DataFrame, least: int = 20, times: fl
     for a share of the new tag's tokens that is at least ``times`` that of the old
     one's, and for ``least`` of them. The largest ratio ranks first.
     """
-    around = [o for o in range(-REACH, REACH + 1) if o]
-    # The first entry, at offset 0, counts the tokens themselves.
-    context = lambda t, i: F.when(F.size(t["tags"]) == 1, F.array(F.struct(t["tag"].alias("tag"), F.lit(0).alias("offset"), t["tag"].alias("neighbour")), *(
-        F.struct(t["tag"].alias("tag"), F.lit(o).alias("offset"),
-                 F.get(F.col("tokens.tag"), i + o).alias("neighbour")) for o in around)))
-    seen = lines.select(F.explode(F.flatten(F.filter(F.transform("tokens", context), lambda c: c.isNotNull()))).alias("c")).where(
-        "c.neighbour is not null").groupBy("c.tag", "c.offset", "c.neighbour").agg(F.count(F.lit(1)).alias("n"))
+    seen = lines.select("tokens.tag", "tokens.tags").mapInArrow(_contexts, "tag string, offset int, neighbour string, n long").where(
+        "neighbour is not null").groupBy("tag", "offset", "neighbour").agg(F.sum("n").alias("n"))
     seen = stored(seen, "tag_contexts")
     total = seen.where("offset = 0").select("tag", F.col("n").alias("total"))
     share = seen.where("offset != 0").join(total, "tag").withColumn("share", F.col("n") / F.col("total"))
@@ -105,17 +126,19 @@ def retagged(lines: DataFrame, rules: DataFrame) -> DataFrame:
     for r in sorted(rules.collect()):
         by_tag.setdefault(r.old, []).append((r.new, r.offset, r.neighbour))
 
-    def corrected(tags: list[str], allowed: list[list[str]]) -> list[str]:
-        tags = list(tags)
-        for i, choice in enumerate(allowed):
-            if len(choice) > 1:
-                tags[i] = next((new for new, offset, neighbour in by_tag.get(tags[i], ())
-                                if new in choice and 0 <= i + offset < len(tags) and tags[i + offset] == neighbour), tags[i])
-        return tags
-
-    @F.pandas_udf("array<string>")
-    def run(tags: pd.Series, allowed: pd.Series) -> pd.Series:
-        return pd.Series([corrected(*row) for row in zip(tags, allowed)], dtype=object)
+    @F.arrow_udf("array<string>")
+    def run(tags: pa.Array, allowed: pa.Array) -> pa.Array:
+        line, flat = _flat(tags)
+        choices = _flat(allowed)[1]
+        # Most tokens can only be one part of speech and stay as they are.
+        open_ones = np.flatnonzero(pc.greater(pc.list_value_length(choices), 1).to_numpy(zero_copy_only=False))
+        new = flat.to_pylist()
+        for i, choice in zip(open_ones.tolist(), choices.take(pa.array(open_ones)).to_pylist()):
+            new[i] = next((to for to, offset, neighbour in by_tag.get(new[i], ())
+                           if to in choice and 0 <= i + offset < len(new) and new[i + offset] == neighbour
+                           and line[i + offset] == line[i]), new[i])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(tags).to_numpy())]).astype("int32")
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(new, pa.string()))
 
     both = lines.withColumn("new", run("tokens.tag", "tokens.tags")).select(
         "id", "sent", F.explode(F.arrays_zip("tokens", "new")).alias("t"))

@@ -1,6 +1,8 @@
 import itertools
 import random
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from heliomood.operators import tagging
@@ -42,6 +44,17 @@ def test_rules_are_learned_from_unambiguous_words(spark):
     assert {(r.id, r.tag) for r in tagging.retagged(lines, rules).where("id >= 60 and pos = 1").collect()} == {(60, "NN"), (61, "VB")}
 
 
+def test_contexts_are_summed_before_they_leave_a_task():
+    rnd = random.Random(3)
+    lines = [[rnd.choices([["A"], ["B"], ["A", "B"], []], k=1)[0] for _ in range(rnd.randrange(9))] for _ in range(300)]
+    first = [[(tags or ["C"])[0] for tags in line] for line in lines]
+    expected = Counter((first[k][i], j - i, first[k][j]) for k, line in enumerate(lines) for i, tags in enumerate(line) if len(tags) == 1
+                       for j in range(max(0, i - tagging.REACH), min(len(line), i + tagging.REACH + 1)))
+    batch = pa.RecordBatch.from_pydict({"tag": pa.array(first, pa.list_(pa.string())), "tags": pa.array(lines, pa.list_(pa.list_(pa.string())))})
+    got = [tuple(r.values()) for part in tagging._contexts(iter([batch])) for r in part.to_pylist()]
+    assert len(got) == len(expected) and {r[:3]: r[3] for r in got} == expected
+
+
 def longest(word, steps):
     """End of the longest match at the start of ``word``, by trying every count of every step."""
     ends = {0}
